@@ -97,6 +97,16 @@ def diff(log: DataFrame, before: Column, after: Column,
     return net_to_changes(net, columns)
 
 
+def compare_states(before: DataFrame, after: DataFrame,
+                   columns: list[str] = SALE_COLUMNS) -> DataFrame:
+    """Net row changes between two table versions given as DataFrames (bags)."""
+    signed = (before.select(*columns, F.lit(-1).alias("_s"))
+                    .unionByName(after.select(*columns, F.lit(1).alias("_s"))))
+    net = (signed.groupBy(*columns).agg(F.sum("_s").alias("_net"))
+                 .filter(F.col("_net") != 0))
+    return net_to_changes(net, columns)
+
+
 def net_to_changes(net: DataFrame, columns: list[str] = SALE_COLUMNS) -> DataFrame:
     """Turn signed row counts (``_net``) into INSERT/DELETE rows with ``is_update``."""
     flags = (net.filter(F.col("sale_id").isNotNull()).groupBy("sale_id")

@@ -46,11 +46,26 @@ def rollup(facts: DataFrame, dim: DataFrame, key: str, by: list[str], *,
 
     ``dim`` must already carry the grouping columns under their output names
     (``by`` may include the key itself).  Returns ``by`` plus ``rows``,
-    ``units`` and ``revenue``; with ``distinct_keys`` set, also that column
-    holding the number of distinct keys with sales in each group.
+    ``units`` and ``revenue`` (and ``amounts``, the count of non-null
+    amounts); with ``distinct_keys`` set, also that column holding the number
+    of distinct keys with sales in each group.
     """
-    dim_key = dim_key or key
     per_key = totals_by_key(facts, key, units=units, amount=amount)
+    return rollup_totals(per_key, dim, key, by, dim_key=dim_key, distinct_keys=distinct_keys,
+                         money_precision=money_precision, units=units, amount=amount)
+
+
+def rollup_totals(per_key: DataFrame, dim: DataFrame, key: str, by: list[str], *,
+                  dim_key: str | None = None, distinct_keys: str | None = None,
+                  money_precision: int = 22, units: str | None = "quantity",
+                  amount: str | None = "total_amount") -> DataFrame:
+    """``rollup`` from per-key totals already computed by ``totals_by_key``.
+
+    Lets several reports share one pass over the fact: the per-key totals
+    are computed (and stored) once and each report only joins and groups
+    those small rows.
+    """
+    dim_key = dim_key or key
     keep = [dim_key] + [c for c in by if c != dim_key]
     d = dim.select(*keep)
     if dim_key != key:

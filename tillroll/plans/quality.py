@@ -60,25 +60,41 @@ FOREIGN_KEYS = [("fk_customer", "customer_id", "shoppers", "customer_id"),
                 ("fk_date", "sale_date", "calendar_days", "date")]
 
 
-def audit_keys(tables: dict[str, DataFrame], fact: str = "sale_records") -> DataFrame:
+def audit_keys(tables: dict[str, DataFrame], fact: str = "sale_records",
+               primary: list[tuple] | None = None,
+               foreign: list[tuple] | None = None) -> DataFrame:
     """Violation count of every declared primary and foreign key.
 
     ``tables`` maps table names to DataFrames (the source tables or a
-    written star model).  Each check is one small aggregation; the nine
-    one-row results are unioned.
+    written star model).  Each check is one small aggregation; the one-row
+    results are unioned.
     """
+    primary = PRIMARY_KEYS if primary is None else primary
+    foreign = FOREIGN_KEYS if foreign is None else foreign
     parts = []
-    for check, table, column in PRIMARY_KEYS:
+    for check, table, column in primary:
         v = primary_key_violations(tables[table].select(column), column)
         parts.append(v.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
                               F.lit(column).alias("column_name"), "violations"))
-    for check, column, dim, dim_column in FOREIGN_KEYS:
+    for check, column, dim, dim_column in foreign:
         v = orphan_count(tables[fact].select(column), tables[dim], column, dim_column)
         parts.append(v.select(F.lit(check).alias("check_name"), F.lit(fact).alias("table_name"),
                               F.lit(column).alias("column_name"), "violations"))
     return reduce(DataFrame.unionByName, parts)
 
 
+# The same keys as declared on the written star model.
+STAR_PRIMARY_KEYS = [("pk_customer", "dim_customer", "customer_id"),
+                     ("pk_product", "dim_product", "product_id"),
+                     ("pk_branch", "dim_branch", "branch_id"),
+                     ("pk_date", "dim_date", "date_id"),
+                     ("pk_sale", "fact_sales", "sale_id")]
+STAR_FOREIGN_KEYS = [("fk_customer", "customer_id", "dim_customer", "customer_id"),
+                     ("fk_product", "product_id", "dim_product", "product_id"),
+                     ("fk_branch", "branch_id", "dim_branch", "branch_id"),
+                     ("fk_date", "date_id", "dim_date", "date_id")]
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each declared primary and foreign key of the star model."""
     w = Warehouse(spark, data_dir)
@@ -134,16 +150,22 @@ ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def staged_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per staged file, before merging: null keys, repeated keys, orphans, new vs existing.
+    """Per staged file, before merging: null keys, repeated keys, orphans, new vs existing."""
+    w = Warehouse(spark, data_dir)
+    return file_checks(w.staged, w.sales, w.shoppers, w.products, w.branches)
+
+
+def file_checks(staged: DataFrame, sales: DataFrame, shoppers: DataFrame, products: DataFrame,
+                branches: DataFrame) -> DataFrame:
+    """Per staged file: null keys, repeated keys, orphans, new versus existing keys.
 
     Staged rows are counted once per (file_name, line_no).  Reference checks
     use left joins to distinct key sets; the sales history is first cut down
     to the staged keys with a semi join, so only matching history keys are
     shuffled, not the whole history.
     """
-    w = Warehouse(spark, data_dir)
-    staged = (w.staged.select("file_name", "line_no", "sale_id", "customer_id", "product_id",
-                              "branch_id").dropDuplicates(["file_name", "line_no"]))
+    staged = (staged.select("file_name", "line_no", "sale_id", "customer_id", "product_id",
+                            "branch_id").dropDuplicates(["file_name", "line_no"]))
     lines_per_key = (staged.filter(F.col("sale_id").isNotNull()).groupBy("sale_id")
                            .agg(F.count(F.lit(1)).alias("_lines")))
 
@@ -152,12 +174,12 @@ def staged_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
                   .withColumn(flag, F.lit(True)))
 
     staged_keys = staged.select("sale_id").filter(F.col("sale_id").isNotNull()).distinct()
-    history_keys = (w.sales.select("sale_id").join(staged_keys, "sale_id", "left_semi")
+    history_keys = (sales.select("sale_id").join(staged_keys, "sale_id", "left_semi")
                      .distinct().withColumn("_existing", F.lit(True)))
     checked = (staged.join(lines_per_key, "sale_id", "left")
-                     .join(known(w.shoppers, "customer_id", "_cust"), "customer_id", "left")
-                     .join(known(w.products, "product_id", "_prod"), "product_id", "left")
-                     .join(known(w.branches, "branch_id", "_branch"), "branch_id", "left")
+                     .join(known(shoppers, "customer_id", "_cust"), "customer_id", "left")
+                     .join(known(products, "product_id", "_prod"), "product_id", "left")
+                     .join(known(branches, "branch_id", "_branch"), "branch_id", "left")
                      .join(history_keys, "sale_id", "left"))
 
     def n(cond):

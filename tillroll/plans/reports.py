@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, full_name, month_start
 from ..operators.ordering import first_per_group, prefix_sum, rank_desc, top_k
-from ..operators.rollup import rollup
+from ..operators.rollup import rollup_totals
 from ..sources.tables import Warehouse
 
 
@@ -50,20 +50,27 @@ def calendar_dim(calendar: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ reusable cores
 
-def customer_totals(w: Warehouse, by: list[str]) -> DataFrame:
-    return rollup(w.sales, customer_dim(w.shoppers), "customer_id", by)
+def customer_totals(w: Warehouse, by: list[str], **kw) -> DataFrame:
+    return rollup_totals(w.key_totals("customer_id"), customer_dim(w.shoppers), "customer_id",
+                         by, **kw)
 
 
 def product_totals(w: Warehouse, by: list[str], **kw) -> DataFrame:
-    return rollup(w.sales, product_dim(w.products), "product_id", by, **kw)
+    return rollup_totals(w.key_totals("product_id"), product_dim(w.products), "product_id",
+                         by, **kw)
 
 
 def branch_totals(w: Warehouse, by: list[str], **kw) -> DataFrame:
-    return rollup(w.sales, branch_dim(w.branches), "branch_id", by, **kw)
+    return rollup_totals(w.key_totals("branch_id"), branch_dim(w.branches), "branch_id",
+                         by, **kw)
 
 
 def calendar_totals(w: Warehouse, by: list[str]) -> DataFrame:
-    return rollup(w.sales, calendar_dim(w.calendar), "sale_date", by)
+    return rollup_totals(w.key_totals("sale_date"), calendar_dim(w.calendar), "sale_date", by)
+
+
+def _wh(spark: SparkSession, data_dir: str, w: Warehouse | None) -> Warehouse:
+    return w if w is not None else Warehouse(spark, data_dir)
 
 
 def _desc(c: str):
@@ -76,9 +83,10 @@ def _asc(c: str):
 
 # ------------------------------------------------------------------- totals
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Overall revenue and units of the whole sales history."""
-    return Warehouse(spark, data_dir).sales.agg(
+    return _wh(spark, data_dir, w).sales.agg(
         F.sum("total_amount").alias("total_revenue"),
         F.sum("quantity").alias("total_units"))
 
@@ -88,9 +96,10 @@ SELECT sum(total_amount) AS total_revenue, sum(quantity) AS total_units FROM sal
 """
 
 
-def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue and units per customer, with name and membership."""
-    t = customer_totals(Warehouse(spark, data_dir),
+    t = customer_totals(_wh(spark, data_dir, w),
                         ["customer_id", "customer_name", "membership"])
     return t.select("customer_id", "customer_name", "membership", "units", "revenue")
 
@@ -103,9 +112,10 @@ GROUP BY 1, 2, 3
 """
 
 
-def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue and units per product, with name, category and brand."""
-    t = product_totals(Warehouse(spark, data_dir),
+    t = product_totals(_wh(spark, data_dir, w),
                        ["product_id", "product_name", "category", "brand"])
     return t.select("product_id", "product_name", "category", "brand", "units", "revenue")
 
@@ -118,9 +128,10 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue and units per branch, with name, city and state."""
-    t = branch_totals(Warehouse(spark, data_dir), ["branch_id", "branch_name", "city", "state"])
+    t = branch_totals(_wh(spark, data_dir, w), ["branch_id", "branch_name", "city", "state"])
     return t.select("branch_id", "branch_name", "city", "state", "units", "revenue")
 
 
@@ -132,9 +143,10 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Per category: distinct products sold, units and revenue."""
-    t = product_totals(Warehouse(spark, data_dir), ["category"], distinct_keys="products_sold")
+    t = product_totals(_wh(spark, data_dir, w), ["category"], distinct_keys="products_sold")
     return t.select("category", F.col("products_sold").cast("bigint"), "units", "revenue")
 
 
@@ -146,9 +158,10 @@ GROUP BY 1
 """
 
 
-def state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Per branch state: branches with sales, units and revenue."""
-    t = branch_totals(Warehouse(spark, data_dir), ["state"], distinct_keys="branch_count")
+    t = branch_totals(_wh(spark, data_dir, w), ["state"], distinct_keys="branch_count")
     return t.select("state", F.col("branch_count").cast("bigint"), "units", "revenue")
 
 
@@ -160,9 +173,10 @@ GROUP BY 1
 """
 
 
-def regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_sales(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Per sales region: branches with sales, units sold and revenue."""
-    t = branch_totals(Warehouse(spark, data_dir), ["region"], distinct_keys="branch_count")
+    t = branch_totals(_wh(spark, data_dir, w), ["region"], distinct_keys="branch_count")
     return t.select("region", F.col("branch_count").cast("bigint"), "units", "revenue")
 
 
@@ -176,9 +190,10 @@ GROUP BY 1
 
 # --------------------------------------------------------------------- time
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue per calendar month of the sale date, in date order."""
-    sales = Warehouse(spark, data_dir).sales
+    sales = _wh(spark, data_dir, w).sales
     return (sales.groupBy(month_start("sale_date").alias("month_start"))
                  .agg(F.sum("total_amount").alias("revenue"))
                  .orderBy(F.col("month_start").asc_nulls_last()))
@@ -194,9 +209,10 @@ def _month_number(name: str):
     return F.month(F.to_date(F.concat(F.lit("2000 "), F.col(name), F.lit(" 1")), "yyyy MMMM d"))
 
 
-def monthly_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_calendar(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue and units per year and month through the date dimension."""
-    t = calendar_totals(Warehouse(spark, data_dir), ["year", "month"])
+    t = calendar_totals(_wh(spark, data_dir, w), ["year", "month"])
     return (t.select("year", "month", "units", "revenue")
              .orderBy(_asc("year"), _month_number("month").asc_nulls_last(), _asc("month")))
 
@@ -208,9 +224,10 @@ GROUP BY 1, 2
 """
 
 
-def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Revenue and units per year and quarter through the date dimension."""
-    t = calendar_totals(Warehouse(spark, data_dir), ["year", "quarter"])
+    t = calendar_totals(_wh(spark, data_dir, w), ["year", "quarter"])
     return t.select("year", "quarter", "units", "revenue").orderBy(_asc("year"), _asc("quarter"))
 
 
@@ -221,9 +238,10 @@ GROUP BY 1, 2
 """
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Per sale date with its day name and weekend flag: transactions, units, revenue."""
-    t = calendar_totals(Warehouse(spark, data_dir), ["sale_date", "day_name", "is_weekend"])
+    t = calendar_totals(_wh(spark, data_dir, w), ["sale_date", "day_name", "is_weekend"])
     return (t.select(F.col("sale_date").alias("date"), "day_name", "is_weekend",
                      F.col("rows").alias("transactions"), "units", "revenue")
              .orderBy("date"))
@@ -239,9 +257,10 @@ GROUP BY 1, 2, 3
 
 # ---------------------------------------------------------------- top lists
 
-def highest_spending_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_spending_customer(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """The single customer with the highest revenue (ties: smallest id, then name)."""
-    t = customer_totals(Warehouse(spark, data_dir), ["customer_id", "customer_name"])
+    t = customer_totals(_wh(spark, data_dir, w), ["customer_id", "customer_name"])
     return top_k(t.select("customer_id", "customer_name", "revenue"), 1,
                  [_desc("revenue"), _asc("customer_id"), _asc("customer_name")])
 
@@ -256,9 +275,10 @@ LIMIT 1
 """
 
 
-def highest_spending_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_spending_name(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """The single customer name with the highest revenue, namesakes pooled."""
-    t = customer_totals(Warehouse(spark, data_dir), ["customer_name"])
+    t = customer_totals(_wh(spark, data_dir, w), ["customer_name"])
     return top_k(t.select("customer_name", "revenue"), 1,
                  [_desc("revenue"), _asc("customer_name")])
 
@@ -272,9 +292,10 @@ LIMIT 1
 """
 
 
-def highest_revenue_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_revenue_branch(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """The single branch with the highest revenue (ties: smallest id, then name)."""
-    t = branch_totals(Warehouse(spark, data_dir), ["branch_id", "branch_name"])
+    t = branch_totals(_wh(spark, data_dir, w), ["branch_id", "branch_name"])
     return top_k(t.select("branch_id", "branch_name", "revenue"), 1,
                  [_desc("revenue"), _asc("branch_id"), _asc("branch_name")])
 
@@ -288,10 +309,11 @@ LIMIT 1
 """
 
 
-def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, k: int = 10,
+        w: Warehouse | None = None) -> DataFrame:
     """The k customers with the highest revenue, with name, city and membership."""
     by = ["customer_id", "customer_name", "city", "membership"]
-    t = customer_totals(Warehouse(spark, data_dir), by)
+    t = customer_totals(_wh(spark, data_dir, w), by)
     return top_k(t.select(*by, "revenue"), k, [_desc("revenue")] + [_asc(c) for c in by])
 
 
@@ -306,10 +328,11 @@ LIMIT 10
 """
 
 
-def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, k: int = 10,
+        w: Warehouse | None = None) -> DataFrame:
     """The k products with the highest revenue, with name, category and units."""
     by = ["product_id", "product_name", "category"]
-    t = product_totals(Warehouse(spark, data_dir), by)
+    t = product_totals(_wh(spark, data_dir, w), by)
     return top_k(t.select(*by, "units", "revenue"), k,
                  [_desc("revenue")] + [_asc(c) for c in by])
 
@@ -325,10 +348,11 @@ LIMIT 10
 """
 
 
-def top_branches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_branches(spark: SparkSession, data_dir: str, k: int = 10,
+        w: Warehouse | None = None) -> DataFrame:
     """The k branches with the highest revenue, with name, city, state and manager."""
     by = ["branch_id", "branch_name", "city", "state", "manager_name"]
-    t = branch_totals(Warehouse(spark, data_dir), by)
+    t = branch_totals(_wh(spark, data_dir, w), by)
     return top_k(t.select(*by, "revenue"), k, [_desc("revenue")] + [_asc(c) for c in by])
 
 
@@ -345,9 +369,10 @@ LIMIT 10
 
 # ------------------------------------------------------------------ rankings
 
-def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ranking(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Every customer ranked by revenue; ties share a rank and leave a gap."""
-    t = customer_totals(Warehouse(spark, data_dir), ["customer_id", "customer_name"])
+    t = customer_totals(_wh(spark, data_dir, w), ["customer_id", "customer_name"])
     return rank_desc(t.select("customer_id", "customer_name", "revenue"), "revenue",
                      "revenue_rank")
 
@@ -362,9 +387,10 @@ FROM (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
 """
 
 
-def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_ranking(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Every branch ranked by revenue; ties share a rank and leave a gap."""
-    t = branch_totals(Warehouse(spark, data_dir), ["branch_id", "branch_name"])
+    t = branch_totals(_wh(spark, data_dir, w), ["branch_id", "branch_name"])
     return rank_desc(t.select("branch_id", "branch_name", "revenue"), "revenue", "revenue_rank")
 
 
@@ -377,9 +403,10 @@ FROM (SELECT b.branch_id, b.branch_name, sum(s.total_amount) AS revenue
 """
 
 
-def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_product_per_category(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """The best-selling product name in each category (names pooled across ids)."""
-    t = product_totals(Warehouse(spark, data_dir), ["category", "product_name"])
+    t = product_totals(_wh(spark, data_dir, w), ["category", "product_name"])
     best = first_per_group(t.select("category", "product_name", "revenue"), ["category"],
                            [_desc("revenue"), _asc("product_name")])
     return best
@@ -399,13 +426,14 @@ WHERE rn = 1
 
 # ------------------------------------------------------------ row-level views
 
-def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Cumulative revenue over the whole history in (sale_date, sale_id) order.
 
     Rows tied on both keys share one value; the total stays NULL until the
     first non-null amount.  Computed with range buckets, never one partition.
     """
-    sales = Warehouse(spark, data_dir).sales.select("sale_id", "sale_date", "total_amount")
+    sales = _wh(spark, data_dir, w).sales.select("sale_id", "sale_date", "total_amount")
     order = [F.col("sale_date").asc_nulls_last(), F.col("sale_id").asc_nulls_last()]
     out = prefix_sum(sales, order, "total_amount", "running_total")
     return out.select("sale_id", "sale_date", "total_amount",
@@ -420,13 +448,14 @@ FROM sale_records
 """
 
 
-def sale_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_vs_average(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Each sale beside the overall mean sale amount.
 
     The mean is one scalar (sum and count of non-null amounts, reduced with
     partial aggregation); only those two numbers reach the Spark driver.
     """
-    sales = Warehouse(spark, data_dir).sales
+    sales = _wh(spark, data_dir, w).sales
     total, n = sales.agg(F.sum("total_amount"), F.count("total_amount")).first()
     mean = float(total) / n if n else None
     return sales.select("sale_id", "sale_date", "total_amount",
@@ -440,13 +469,14 @@ FROM sale_records
 """
 
 
-def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_above_average(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Customers whose revenue exceeds the mean revenue of buying customers.
 
     The comparison ``revenue * n > sum`` is exact decimal arithmetic, so no
     rounding of the mean can move a customer across the line.
     """
-    t = customer_totals(Warehouse(spark, data_dir), ["customer_id", "customer_name"])
+    t = customer_totals(_wh(spark, data_dir, w), ["customer_id", "customer_name"])
     t = t.select("customer_id", "customer_name", "revenue")
     total, n = t.agg(F.sum("revenue"), F.count("revenue")).first()
     if not n:
@@ -468,11 +498,11 @@ WHERE revenue * (SELECT count(revenue) FROM g) > (SELECT sum(revenue) FROM g)
 
 # --------------------------------------------------------------- dashboards
 
-def membership_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_purchase_trend(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Per membership tier: customers, transactions, units, mean sale, revenue."""
-    w = Warehouse(spark, data_dir)
-    t = rollup(w.sales, customer_dim(w.shoppers), "customer_id", ["membership"],
-               distinct_keys="total_customers")
+    w = _wh(spark, data_dir, w)
+    t = customer_totals(w, ["membership"], distinct_keys="total_customers")
     return t.select(
         "membership", F.col("total_customers").cast("bigint"),
         F.col("rows").alias("total_transactions"), F.col("units").alias("total_units"),
@@ -491,10 +521,11 @@ GROUP BY 1
 """
 
 
-def product_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dashboard(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Units and revenue per category, brand, product name and unit price."""
     by = ["category", "brand", "product_name", "unit_price"]
-    t = product_totals(Warehouse(spark, data_dir), by)
+    t = product_totals(_wh(spark, data_dir, w), by)
     return t.select(*by, "units", "revenue")
 
 
@@ -506,14 +537,15 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def branch_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_dashboard(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Invoices, items sold and revenue per region, state, city, branch and manager.
 
     Invoices are distinct sale ids, which per-key totals cannot carry, so the
     fact joins the (fixed-size) branch table directly and the distinct count
     runs as a two-step partial aggregation.
     """
-    w = Warehouse(spark, data_dir)
+    w = _wh(spark, data_dir, w)
     by = ["region", "state", "city", "branch_name", "manager_name"]
     sales = w.sales.select("sale_id", "branch_id", "quantity", "total_amount")
     joined = sales.join(branch_dim(w.branches).select("branch_id", *by), "branch_id")
@@ -532,9 +564,10 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
-def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_frequency(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Purchases per customer, customers without any included (count 0)."""
-    w = Warehouse(spark, data_dir)
+    w = _wh(spark, data_dir, w)
     per_id = (w.sales.filter(F.col("customer_id").isNotNull())
                      .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")))
     cust = w.shoppers.select("customer_id", full_name().alias("customer_name"))
@@ -554,12 +587,13 @@ GROUP BY 1, 2
 
 # ----------------------------------------------------------------- views
 
-def view_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_top_customers(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Named view ``top_customers``: total spent of every customer.
 
     The view holds all customers; readers apply their own top-three.
     """
-    t = customer_totals(Warehouse(spark, data_dir), ["customer_id", "customer_name"])
+    t = customer_totals(_wh(spark, data_dir, w), ["customer_id", "customer_name"])
     view = t.select("customer_id", "customer_name", F.col("revenue").alias("total_spent"))
     view.createOrReplaceTempView("top_customers")
     return spark.table("top_customers")
@@ -573,9 +607,10 @@ GROUP BY 1, 2
 """
 
 
-def view_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_customer_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Named view ``customer_revenue``: id, name, membership and revenue."""
-    t = customer_totals(Warehouse(spark, data_dir),
+    t = customer_totals(_wh(spark, data_dir, w),
                         ["customer_id", "customer_name", "membership"])
     t.select("customer_id", "customer_name", "membership", "revenue") \
         .createOrReplaceTempView("customer_revenue")
@@ -590,9 +625,10 @@ GROUP BY 1, 2, 3
 """
 
 
-def view_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_branch_revenue(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Named view ``branch_revenue``: id, name, state and revenue."""
-    t = branch_totals(Warehouse(spark, data_dir), ["branch_id", "branch_name", "state"])
+    t = branch_totals(_wh(spark, data_dir, w), ["branch_id", "branch_name", "state"])
     t.select("branch_id", "branch_name", "state", "revenue") \
         .createOrReplaceTempView("branch_revenue")
     return spark.table("branch_revenue")
@@ -618,9 +654,10 @@ def sales_report_rows(w: Warehouse) -> DataFrame:
                          "quantity", "sale_date", "total_amount")
 
 
-def view_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_sales_report(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """Named view ``sales_report``: the wide row of every sale."""
-    sales_report_rows(Warehouse(spark, data_dir)).createOrReplaceTempView("sales_report")
+    sales_report_rows(_wh(spark, data_dir, w)).createOrReplaceTempView("sales_report")
     return spark.table("sales_report")
 
 
@@ -657,13 +694,14 @@ def calendar_columns(days: DataFrame) -> DataFrame:
         F.when(F.dayofweek(d).isin(1, 7), F.lit("Yes")).otherwise(F.lit("No")).alias("is_weekend"))
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
     """The date dimension covering every day between the first and last sale date.
 
     The range is generated by ``spark.range`` over day offsets, so the rows
     are produced in parallel partitions rather than built on the Spark driver.
     """
-    sales = Warehouse(spark, data_dir).sales
+    sales = _wh(spark, data_dir, w).sales
     lo, hi = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
     if lo is None:
         return date_dimension_between(spark, "2000-01-01", "2000-01-01").limit(0)

@@ -37,6 +37,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._key_totals: dict[str, DataFrame] = {}
+
+    def key_totals(self, key: str) -> DataFrame:
+        """Sales totals per non-null ``key`` (see ``operators.rollup.totals_by_key``).
+
+        Served from stored totals when ``store_key_totals`` has written them.
+        """
+        from ..operators.rollup import totals_by_key
+        if key in self._key_totals:
+            return self._key_totals[key]
+        return totals_by_key(self.sales, key)
+
+    def store_key_totals(self, keys: list[str], folder: str) -> "Warehouse":
+        """Compute the per-key sales totals once, write them, and serve them from there."""
+        for key in keys:
+            path = f"{folder.rstrip('/')}/{key}"
+            self.key_totals(key).write.mode("overwrite").parquet(path)
+            self._key_totals[key] = self.spark.read.parquet(path)
+        return self
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
