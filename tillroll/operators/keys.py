@@ -18,22 +18,26 @@ def duplicate_keys(df: DataFrame, key: str, count_col: str = "record_count") ->
               .filter(F.col(count_col) >= 2))
 
 
-def orphans(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+def orphans(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
+            skewed: bool = True) -> DataFrame:
     """Fact rows whose ``key`` is NULL or matches no ``dim`` row (left anti join).
 
     Only the dimension's distinct keys take part, so repeated dimension rows
-    cannot multiply the result.
+    cannot multiply the result; hot fact keys are checked map-side.
     """
+    from .joins import split_join
     dim_key = dim_key or key
-    keys = dim.select(F.col(dim_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    return facts.join(keys, facts[key] == keys["_k"], "left_anti")
+    keys = dim.select(F.col(dim_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    if not skewed:
+        return facts.join(keys, key, "left_anti").select(*facts.columns)
+    return split_join(facts, keys, key, "left_anti").select(*facts.columns)
 
 
 def orphan_count(facts: DataFrame, dim: DataFrame, key: str,
                  dim_key: str | None = None) -> DataFrame:
     """One row: the number of fact rows whose ``key`` is NULL or unknown."""
     per_value = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    missing = orphans(per_value, dim, key, dim_key)
+    missing = orphans(per_value, dim, key, dim_key, skewed=False)
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
 
 

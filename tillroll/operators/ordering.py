@@ -82,10 +82,19 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     rank = 1 + number of rows with a strictly greater value; rows with equal
     values share a rank and leave a gap; all NULL rows share the rank after
     the last number.  Distinct values are counted first (skew-proof partial
-    aggregation), ranked with ``prefix_sum`` and joined back.
+    aggregation) and ranked with ``prefix_sum``; rows take their rank through
+    a join on the value that splits off hot values (``operators.joins``),
+    and NULL rows take theirs from one scalar, so no value's rows ever meet
+    in a single task.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_sum(counts, [F.col(value).desc_nulls_last()], "_n", "_cum")
-    ranks = ranked.select(F.col(value).alias("_v"),
-                          (F.col("_cum") - F.col("_n") + 1).cast("bigint").alias(out))
-    return (df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner").drop("_v"))
+    from .joins import split_join
+    columns = df.columns
+    known = df.filter(F.col(value).isNotNull())
+    counts = known.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = prefix_sum(counts, [F.col(value).desc()], "_n", "_cum")
+    ranks = ranked.select(value, (F.col("_cum") - F.col("_n") + 1).cast("bigint").alias(out))
+    numbered = split_join(known, ranks, value, "inner").select(*columns, out)
+    non_null = counts.agg(F.sum("_n")).first()[0] or 0
+    unknown = df.filter(F.col(value).isNull()).withColumn(
+        out, F.lit(non_null + 1).cast("bigint"))
+    return numbered.unionByName(unknown)

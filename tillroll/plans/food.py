@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import full_name
+from ..operators.joins import split_join
 from ..operators.ordering import top_k
 from ..operators.rollup import rollup
 from ..sources.tables import Warehouse
@@ -107,7 +108,7 @@ def orders_since(spark: SparkSession, data_dir: str,
     w = Warehouse(spark, data_dir)
     orders = w.food_orders.filter(F.col("order_date") >= F.lit(since).cast("timestamp_ntz"))
     cust = w.shoppers.select("customer_id", full_name().alias("customer_name"))
-    return (orders.join(cust, "customer_id")
+    return (split_join(orders, cust, "customer_id")
                   .select("order_id", "customer_name", "order_date", "status", "total_amount")
                   .orderBy("order_date"))
 

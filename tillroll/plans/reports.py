@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, full_name, month_start
+from ..operators.joins import split_join
 from ..operators.ordering import first_per_group, prefix_sum, rank_desc, top_k
 from ..operators.rollup import rollup_totals
 from ..sources.tables import Warehouse
@@ -642,14 +643,19 @@ GROUP BY 1, 2, 3
 
 
 def sales_report_rows(w: Warehouse) -> DataFrame:
-    """Each sale with customer name, product, category and branch (inner joins)."""
+    """Each sale with customer name, product, category and branch (inner joins).
+
+    Products and branches are fixed-size tables that Spark broadcasts; the
+    customer master grows with the business, so its join splits off hot
+    customers (see ``operators.joins``).
+    """
     sales = w.sales.select("sale_id", "customer_id", "product_id", "branch_id", "quantity",
                            "sale_date", "total_amount")
     cust = w.shoppers.select("customer_id", full_name().alias("customer_name"))
     prod = w.products.select("product_id", "product_name", "category")
     branch = w.branches.select("branch_id", "branch_name")
-    joined = (sales.join(prod, "product_id").join(branch, "branch_id")
-                   .join(cust, "customer_id"))
+    joined = split_join(sales.join(prod, "product_id").join(branch, "branch_id"), cust,
+                        "customer_id")
     return joined.select("sale_id", "customer_name", "product_name", "category", "branch_name",
                          "quantity", "sale_date", "total_amount")
 
