@@ -11,6 +11,9 @@ the fact instead of one pass per report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,22 +66,26 @@ NIGHTLY_REPORTS = [
 ]
 
 
-def retail_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_report_suite(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
     """Run the report catalogue as one nightly job and write each result.
 
-    Returns one row per report: its name and the number of rows written.
+    The per-key totals are written first; the reports are then independent
+    small jobs, submitted ``parallel`` at a time so they overlap on the
+    cluster instead of queueing.  Returns one row per report: its name and
+    the number of rows written.
     """
     folder = new_work_dir(spark, "nightly-reports")
     w = Warehouse(spark, data_dir).store_key_totals(
         ["customer_id", "product_id", "branch_id", "sale_date"], f"{folder}/_key_totals")
-    written = []
-    for name in NIGHTLY_REPORTS:
-        job = getattr(reports, name)
-        job(spark, data_dir, w=w).write.mode("overwrite").parquet(f"{folder}/{name}")
-        written.append(spark.read.parquet(f"{folder}/{name}")
-                       .agg(F.count(F.lit(1)).alias("rows_written"))
-                       .select(F.lit(name).alias("report"), "rows_written"))
-    out = written[0]
-    for df in written[1:]:
-        out = out.unionByName(df)
-    return out
+
+    def run(name: str) -> str:
+        getattr(reports, name)(spark, data_dir, w=w).write.mode("overwrite") \
+            .parquet(f"{folder}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = list(pool.map(run, NIGHTLY_REPORTS))
+    written = [spark.read.parquet(f"{folder}/{name}")
+               .agg(F.count(F.lit(1)).alias("rows_written"))
+               .select(F.lit(name).alias("report"), "rows_written") for name in done]
+    return reduce(DataFrame.unionByName, written)
