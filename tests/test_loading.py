@@ -8,7 +8,7 @@ import pytest
 
 from tillroll.plans import loading, upserts
 from tillroll.sources.stage import (CUSTOMERS_CSV, SALES_CSV, deliveries, first_landings,
-                                    parse_records, read_stage_files)
+                                    parse_records, read_csv_records, read_stage_files)
 from oracle import compare, duck
 
 T1 = dt.datetime(2026, 3, 1, 10, 0)
@@ -141,3 +141,29 @@ def test_merge_twice_changes_nothing_but_keyless_rows(spark, sf_mid):
     assert twice.count() == once.count() + keyless
     assert once.filter(F.col("sale_id").isNotNull()).exceptAll(
         twice.filter(F.col("sale_id").isNotNull())).count() == 0
+
+
+def test_csv_reader_agrees_with_line_parser(spark, tmp_path):
+    folder = tmp_path / "csv" / "sales"
+    folder.mkdir(parents=True)
+    short = "9,2,3,4,5,2025-01-31"
+    lines = [line for line, _ in SALES_LINES
+             if line and not line.endswith('"1') and line != short]
+    (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(lines) + "\n")
+    (folder / "b.csv").write_bytes((HEADER + "\r\n1,2,3,4,5,2025-01-31,2\r\n").encode())
+    got = sorted(((r.sale_id, r.total_amount, r._good)
+                  for r in read_csv_records(spark, str(tmp_path / "csv"), SALES_CSV).collect()),
+                 key=repr)
+    rows = [("sales/a.csv", T1, i + 2, line) for i, line in enumerate(lines)]
+    rows += [("sales/b.csv", T1, 2, "1,2,3,4,5,2025-01-31,2\r")]
+    want = sorted(((r.sale_id, r.total_amount, r._good)
+                   for r in parse_records(_lines(spark, rows), SALES_CSV).collect()), key=repr)
+    assert got == want
+
+
+def test_csv_reader_reads_short_records_with_null_tails(spark, tmp_path):
+    folder = tmp_path / "short"
+    folder.mkdir()
+    (folder / "c.csv").write_text(HEADER + "\n9,2,3,4,5,2025-01-31\n")
+    [row] = read_csv_records(spark, str(folder), SALES_CSV).collect()
+    assert row.sale_id == 9 and row.total_amount is None and row._good

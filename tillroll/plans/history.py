@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changelog as cl
+from ..operators.merge import literal_rows
 from ..session import new_work_dir
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 
@@ -219,13 +220,8 @@ TEST_SALE = (999, 1, 100001, 1, 1, dt.date(2026, 6, 30), "60000.00")
 
 def insert_test_sale_into_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one hand-written sale to the clone qa_clone, leaving main untouched."""
-    sid, cid, pid, bid, qty, day, amount = TEST_SALE
-    row = spark.range(1).select(
-        F.lit(sid).alias("sale_id"), F.lit(cid).alias("customer_id"),
-        F.lit(pid).alias("product_id"), F.lit(bid).alias("branch_id"),
-        F.lit(qty).alias("quantity"), F.lit(day).alias("sale_date"),
-        F.lit(amount).cast("decimal(12,2)").alias("total_amount"))
-    return insert_into_clone(spark, data_dir, row, "qa_clone")
+    like = _log(spark, data_dir).select(*SALE_COLUMNS)
+    return insert_into_clone(spark, data_dir, literal_rows(spark, [TEST_SALE], like), "qa_clone")
 
 
 INSERT_TEST_SALE_INTO_CLONE_SQL = _CLONE_CTE + """

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.changelog import compare_states
 from ..operators.keys import duplicate_keys, orphans
-from ..operators.merge import delete_where
+from ..operators.merge import delete_where, literal_rows
 from ..session import new_work_dir
 from ..sources.stage import LINE_COLUMNS, SALES_CSV
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
@@ -107,13 +107,7 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
 
     # 8. clone: a pointer to the recovered version plus the clone's own rows
     clone_rows = f"{work}/qa_clone_rows"
-    sid, cid, pid, bid, qty, day, amount = TEST_SALE
-    spark.range(1).select(
-        F.lit(sid).cast("bigint").alias("sale_id"), F.lit(cid).cast("bigint").alias("customer_id"),
-        F.lit(pid).cast("bigint").alias("product_id"), F.lit(bid).cast("bigint").alias("branch_id"),
-        F.lit(qty).cast("bigint").alias("quantity"), F.lit(day).alias("sale_date"),
-        F.lit(amount).cast("decimal(12,2)").alias("total_amount"),
-    ).write.mode("append").parquet(clone_rows)
+    literal_rows(spark, [TEST_SALE], sales.read(v)).write.mode("append").parquet(clone_rows)
     clone = sales.read(v).unionByName(spark.read.parquet(clone_rows))
     step("clone", v, "clone_rows", clone.count())
 

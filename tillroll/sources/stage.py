@@ -184,3 +184,42 @@ def _typed(raw: Column, fld: Field) -> tuple[Column, Column]:
         return v, raw.rlike(MONEY) & v.isNotNull()
     valid = F.lit(True) if fld.max_chars is None else (F.char_length(raw) <= fld.max_chars)
     return raw, valid
+
+
+def read_csv_records(spark: SparkSession, path: str, spec: CsvSpec) -> DataFrame:
+    """Read delivered CSV files with Spark's CSV reader under the declared layout.
+
+    Fields bind by position (the header line is skipped) and are read as
+    text; ``""`` quoting with doubled quotes follows CSV rules.  One extra
+    text column catches records with too many fields.  The CSV reader gives
+    a missing trailing field and an empty one the same NULL, so a record
+    that is too short reads its missing fields as NULL here; the line-table
+    loaders (``parse_records``) reject such records.  NULL tokens and typed
+    validation follow the same rules as ``parse_records``.  Output:
+    ``file_name`` (full path), ``modified_at``, the typed columns and
+    ``_good``.  Line numbers are not available from the CSV reader; use the
+    line table where they matter.
+    """
+    names = spec.names + ["_extra"]
+    schema = ", ".join(f"`{n}` string" for n in names)
+    raw = (spark.read.schema(schema)
+           .option("header", True).option("sep", ",").option("quote", '"')
+           .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("recursiveFileLookup", True)
+           .csv(path)
+           .select("*", F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                    .alias("modified_at")))
+    # A CRLF file leaves a carriage return on its last field.
+    cleaned = {n: F.regexp_replace(F.col(f"`{n}`"), "\r\\z", "") for n in spec.names}
+    ok = F.col("_extra").isNull()
+    typed = []
+    for fld in spec.fields:
+        text = cleaned[fld.name]
+        raw_f = F.when(text.isin(*NULL_TOKENS), F.lit(None)).otherwise(text)
+        value, valid = _typed(raw_f, fld)
+        typed.append(value.alias(fld.name))
+        ok = ok & (raw_f.isNull() | valid)
+    return raw.select("file_name", "modified_at", *typed,
+                      F.coalesce(ok, F.lit(False)).alias("_good"))
