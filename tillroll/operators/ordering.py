@@ -89,6 +89,9 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     """
     from .joins import split_join
     columns = df.columns
+    # Several jobs read the input (sampling, counting, joining back), so it
+    # is materialised once rather than recomputed from its sources each time.
+    df = reliable_checkpoint(df)
     known = df.filter(F.col(value).isNotNull())
     counts = known.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranked = prefix_sum(counts, [F.col(value).desc()], "_n", "_cum")

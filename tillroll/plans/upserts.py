@@ -24,14 +24,19 @@ def sales_table(spark: SparkSession, data_dir: str, label: str = "sales") -> Ver
     return VersionedTable(spark, new_work_dir(spark, label), base=Warehouse(spark, data_dir).sales)
 
 
-def merge_staged(target: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_staged(target: DataFrame, staged: DataFrame, stash: str | None = None) -> DataFrame:
     """Upsert staged rows into ``target`` on sale_id (see ``operators.merge``).
 
     Per sale_id the staged row with the greatest (arrived_at, file_name,
     line_no) wins; staged rows with a NULL sale_id never match and are each
-    inserted once per (file_name, line_no).
+    inserted once per (file_name, line_no).  The merge reads the winners
+    three times (update, matched keys, inserts); with ``stash`` set they are
+    computed once and written there.
     """
     winners = latest_by_key(staged, "sale_id", STAGED_ORDER, VALUES)
+    if stash:
+        winners.write.mode("overwrite").parquet(stash)
+        winners = target.sparkSession.read.parquet(stash)
     merged = upsert(target.select(*SALE_COLUMNS), winners.select(*SALE_COLUMNS), "sale_id",
                     VALUES)
     keyless = (staged.filter(F.col("sale_id").isNull())
@@ -42,7 +47,8 @@ def merge_staged(target: DataFrame, staged: DataFrame) -> DataFrame:
 def merge_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged sales into the history; written as a new table version."""
     table = sales_table(spark, data_dir)
-    merged = merge_staged(table.read(0), Warehouse(spark, data_dir).staged)
+    merged = merge_staged(table.read(0), Warehouse(spark, data_dir).staged,
+                          stash=f"{table.root}/_winners")
     return table.read(table.commit(merged, operation="MERGE"))
 
 

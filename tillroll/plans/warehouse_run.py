@@ -74,7 +74,8 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
 
     # 3. merge
     before_merge = v
-    v = sales.commit(merge_staged(sales.read(v), staging), operation="MERGE")
+    v = sales.commit(merge_staged(sales.read(v), staging, stash=f"{work}/winners"),
+                     operation="MERGE")
     step("merge", v, "staged_rows", staging.count())
 
     # 4. change read
