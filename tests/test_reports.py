@@ -38,6 +38,7 @@ CASES = [
     (reports.view_branch_revenue, reports.VIEW_BRANCH_REVENUE_SQL),
     (reports.view_sales_report, reports.VIEW_SALES_REPORT_SQL),
     (reports.date_dimension, reports.DATE_DIMENSION_SQL),
+    (reports.weekly_sales_trend, reports.WEEKLY_SALES_TREND_SQL),
     (food.food_total_revenue, food.FOOD_TOTAL_REVENUE_SQL),
     (food.food_customer_spend, food.FOOD_CUSTOMER_SPEND_SQL),
     (food.food_category_revenue, food.FOOD_CATEGORY_REVENUE_SQL),

@@ -46,3 +46,9 @@ def test_session_runs_every_step_in_order(spark, sf_small):
     assert by["clone"].detail_rows == by["recovery"].table_rows + 1
     versions = [s.table_version for s in steps]
     assert versions == sorted(versions)
+
+
+def test_latest_customers_matches_sql(spark, data_root):
+    for which in ["sf0.01", "odd"]:
+        d = os.path.join(data_root, which)
+        compare(star.latest_customers(spark, d), duck(d), star.LATEST_CUSTOMERS_SQL)

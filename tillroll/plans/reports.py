@@ -256,6 +256,26 @@ GROUP BY 1, 2, 3
 """
 
 
+def weekly_sales_trend(spark: SparkSession, data_dir: str,
+        w: Warehouse | None = None) -> DataFrame:
+    """Per calendar year and ISO week of the date dimension: transactions, units, revenue.
+
+    Weeks are taken as the calendar records them (calendar year with ISO
+    week number), so a week that spans New Year appears under both years.
+    """
+    t = calendar_totals(_wh(spark, data_dir, w), ["year", "week_no"])
+    return (t.select("year", "week_no", F.col("rows").alias("transactions"), "units", "revenue")
+             .orderBy(_asc("year"), _asc("week_no")))
+
+
+WEEKLY_SALES_TREND_SQL = """
+SELECT d.year, d.week_no, count(*) AS transactions, sum(s.quantity) AS units,
+       sum(s.total_amount) AS revenue
+FROM sale_records s JOIN calendar_days d ON s.sale_date = d.date
+GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- top lists
 
 def highest_spending_customer(spark: SparkSession, data_dir: str,

@@ -23,6 +23,39 @@ from . import reports
 from .quality import STAR_FOREIGN_KEYS, STAR_PRIMARY_KEYS, audit_keys
 
 
+CUSTOMER_COLUMNS = ["first_name", "last_name", "email", "phone", "address", "city", "state",
+                    "membership"]
+
+
+def current_customers(shoppers: DataFrame) -> DataFrame:
+    """One row per customer id: the customer master row with the latest updated_at.
+
+    Rows sharing the latest time are ordered by their other columns, so the
+    pick is deterministic; exact repeats collapse to one row.  Runs as a
+    partial aggregation, so a customer with many versions never gathers them
+    in one task.
+    """
+    from ..operators.merge import latest_by_key
+    return latest_by_key(shoppers, "customer_id", ["updated_at"] + CUSTOMER_COLUMNS,
+                         []).select("customer_id", *CUSTOMER_COLUMNS, "updated_at")
+
+
+def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current customer dimension: the latest master row per customer id."""
+    return current_customers(Warehouse(spark, data_dir).shoppers)
+
+
+LATEST_CUSTOMERS_SQL = """
+SELECT customer_id, first_name, last_name, email, phone, address, city, state, membership,
+       updated_at
+FROM shoppers
+QUALIFY row_number() OVER (PARTITION BY customer_id
+  ORDER BY updated_at DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+           email DESC NULLS LAST, phone DESC NULLS LAST, address DESC NULLS LAST,
+           city DESC NULLS LAST, state DESC NULLS LAST, membership DESC NULLS LAST) = 1
+"""
+
+
 def write_star(w: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write the dimensions and the fact under ``folder``; return the written tables."""
     spark = w.spark
