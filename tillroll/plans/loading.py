@@ -225,6 +225,22 @@ def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def load_stage_folder(spark: SparkSession, stage_dir: str, spec: CsvSpec = SALES_CSV,
+                      work_dir: str | None = None) -> DataFrame:
+    """Load the CSV files found in a stage folder (continue mode).
+
+    The folder is captured as lines (``sources.stage.read_stage_files``:
+    file name below the folder, modification time, numbered lines), parsed
+    once, bad lines quarantined, and the good records returned typed with
+    their source file and line.
+    """
+    from ..sources.stage import read_stage_files
+    load = StageLoad(spark, read_stage_files(spark, stage_dir), spec,
+                     work_dir or new_work_dir(spark, "stage-folder"))
+    load.quarantine()
+    return load.append(_sales_with_source(load.good(), with_time=False), "sales")
+
+
 # ------------------------------------------------------ reference SQL checks
 
 def _parse_sql(spec: CsvSpec) -> str:
@@ -322,3 +338,12 @@ FROM (SELECT {_SALE_COLS} FROM sale_records
       JOIN firsts ON p.file_name = firsts.file_name AND p.modified_at = firsts.modified_at
       WHERE good)
 """
+
+# The stage folder holds the latest landing of each file name.
+STAGE_FOLDER_LOAD_SQL = _SALES_PARSE + f"""
+SELECT {_SALE_COLS}, p.file_name AS source_file, line_no AS source_line
+FROM p JOIN (SELECT file_name, max(modified_at) AS modified_at FROM landed_lines
+             GROUP BY 1) l
+  ON p.file_name = l.file_name AND p.modified_at = l.modified_at
+WHERE good
+"""
