@@ -99,7 +99,7 @@ NIGHTLY_REPORTS = [
 ]
 
 
-def retail_report_suite(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
+def retail_report_suite(spark: SparkSession, data_dir: str, parallel: int = 8) -> DataFrame:
     """Run the report catalogue as one nightly job and write each result.
 
     The per-key totals are written first; the reports are then independent

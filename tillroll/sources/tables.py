@@ -49,11 +49,22 @@ class Warehouse:
             return self._key_totals[key]
         return totals_by_key(self.sales, key)
 
-    def store_key_totals(self, keys: list[str], folder: str) -> "Warehouse":
-        """Compute the per-key sales totals once, write them, and serve them from there."""
-        for key in keys:
+    def store_key_totals(self, keys: list[str], folder: str, parallel: int = 4) -> "Warehouse":
+        """Compute the per-key sales totals once, write them, and serve them from there.
+
+        The keys' aggregations are independent jobs and are submitted
+        together so their scans of the fact overlap.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        def store(key: str) -> tuple[str, str]:
             path = f"{folder.rstrip('/')}/{key}"
             self.key_totals(key).write.mode("overwrite").parquet(path)
+            return key, path
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            written = list(pool.map(store, keys))
+        for key, path in written:
             self._key_totals[key] = self.spark.read.parquet(path)
         return self
 
