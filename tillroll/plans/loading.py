@@ -241,7 +241,7 @@ def load_stage_folder(spark: SparkSession, stage_dir: str, spec: CsvSpec = SALES
     return load.append(_sales_with_source(load.good(), with_time=False), "sales")
 
 
-# ------------------------------------------------------ reference SQL checks
+# ------------------------------------------------- the same results in plain SQL
 
 def _parse_sql(spec: CsvSpec) -> str:
     """A CTE ``p`` parsing the stage lines of ``spec`` in plain SQL (DuckDB dialect)."""
