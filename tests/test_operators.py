@@ -61,3 +61,21 @@ def test_upsert_updates_every_duplicate_and_lets_nulls_win(spark):
     got = _bag(upsert(target, winners, "id", ["v"]))
     assert got == _bag(spark.createDataFrame([(1, None), (1, None), (2, "b"), (None, "z"),
                                               (3, "c")], "id bigint, v string"))
+
+
+def test_versioned_table_appends_without_copying(spark, scratch):
+    from tillroll.sources.versions import VersionedTable
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    t = VersionedTable(spark, f"{scratch}/t", base=base)
+    v1 = t.append(spark.createDataFrame([(3, "c")], "id bigint, v string"))
+    v2 = t.commit(t.read(v1).filter(F.col("id") != 2), operation="DELETE")
+    v3 = t.append(spark.createDataFrame([(4, "d")], "id bigint, v string"))
+    assert t.versions() == [0, 1, 2, 3]
+    assert len(t.parts(v1)) == 2 and len(t.parts(v3)) == 2
+    assert sorted(r.id for r in t.read(v1).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in t.read(v2).collect()) == [1, 3]
+    assert sorted(r.id for r in t.read(v3).collect()) == [1, 3, 4]
+    assert t.commit(base, version=v3) == v3  # a replayed write changes nothing
+    reopened = VersionedTable(spark, f"{scratch}/t", base=base)
+    assert reopened.versions() == [0, 1, 2, 3]
+    assert sorted(r.id for r in reopened.read().collect()) == [1, 3, 4]

@@ -28,7 +28,7 @@ from ..session import new_work_dir
 from ..sources.stage import (CUSTOMERS_CSV, FIELD_AFTER_COMMA, LINE_COLUMNS, SALES_CSV,
                              WELL_FORMED, CsvSpec, deliveries,
                              first_landings, parse_records)
-from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
+from ..sources.tables import Warehouse, sale_columns
 from ..sources.versions import VersionedTable
 
 DELIVERY = ["file_name", "modified_at"]
@@ -213,9 +213,7 @@ def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load.only(chosen)
     load.quarantine(records)
     history = VersionedTable(spark, f"{load.work}/sales_history", base=w.sales)
-    appended = history.read(0).select(*SALE_COLUMNS).unionByName(
-        sale_columns(load.good(records)))
-    version = history.commit(appended, operation="COPY")
+    version = history.append(sale_columns(load.good(records)), operation="COPY")
     fact_path = f"{load.work}/fact_sales"
     star_fact(history.read(version)).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)

@@ -2,7 +2,8 @@
 
 Each job writes its result as a new version of the sales table (see
 ``sources.versions``); the version it started from, the given history,
-stays readable as version 0.
+stays readable as version 0.  A merge or delete rewrites the table; an
+insert writes only the inserted rows.
 """
 
 from __future__ import annotations
@@ -77,9 +78,8 @@ WHERE sale_id IS NULL
 def append_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every staged row to the history with no key check (a plain insert)."""
     table = sales_table(spark, data_dir)
-    appended = table.read(0).select(*SALE_COLUMNS).unionByName(
-        sale_columns(Warehouse(spark, data_dir).staged))
-    return table.read(table.commit(appended, operation="INSERT"))
+    version = table.append(sale_columns(Warehouse(spark, data_dir).staged), operation="INSERT")
+    return table.read(version).select(*SALE_COLUMNS)
 
 
 APPEND_STAGED_ROWS_SQL = """

@@ -63,7 +63,7 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
     chosen = skip_loaded(load, f"{work}/load/ledger")
     records = load.only(chosen)
     bad = load.quarantine(records).count()
-    v = sales.commit(sales.read(0).unionByName(sale_columns(load.good(records))), operation="COPY")
+    v = sales.append(sale_columns(load.good(records)), operation="COPY")
     step("history_load", v, "quarantined_lines", bad)
 
     # 2. staging
@@ -103,7 +103,7 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
     step("delete", v, "deleted_rows", deleted.count())
 
     # 7. recovery
-    v = sales.commit(sales.read(v).unionByName(deleted), operation="RESTORE")
+    v = sales.append(deleted, operation="RESTORE")
     step("recovery", v, "restored_rows", deleted.count())
 
     # 8. clone: a pointer to the recovered version plus the clone's own rows
