@@ -18,27 +18,39 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import full_name
 from ..operators import changelog as cl
-from ..operators.rollup import rollup
 from ..session import new_work_dir
 from ..sources.tables import Warehouse
 from ..sources.versions import VersionedTable
 
 
-def _signed_totals(log: DataFrame, before: Column, after: Column, key: str) -> DataFrame:
-    """Per key: signed row, amount-count and amount deltas between two states.
+def _weighted_totals(counts: DataFrame, weight: str, key: str) -> DataFrame:
+    """Per key: row, amount-count and amount totals of rows carrying a multiplicity.
+
+    ``counts`` holds distinct rows with a (possibly negative) count in
+    ``weight``; the totals weight each row by it, so a table state or a
+    change set is aggregated without expanding its rows.
+    """
+    w = F.col(weight)
+    return (counts.filter((w != 0) & F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum(w).alias("_rows"),
+        F.sum(F.when(F.col("total_amount").isNotNull(), w).otherwise(0)).alias("_amounts"),
+        F.sum(F.col("total_amount") * w).cast("decimal(22,2)").alias("_revenue")))
+
+
+def _state_totals(log: DataFrame, state: Column, key: str) -> DataFrame:
+    """Per-key totals of the table state made of the selected log rows."""
+    return _weighted_totals(cl.bag_counts(log, {"_n": state}), "_n", key)
+
+
+def _change_totals(log: DataFrame, before: Column, after: Column, key: str) -> DataFrame:
+    """Per-key signed totals of the net changes between two states.
 
     The deltas come from the net change capture (bag difference of the two
     states), so a logged delete of a row that was not present cannot push a
     group below what a recompute would give.
     """
     counts = cl.bag_counts(log, {"_a": before, "_b": after})
-    net = (counts.select(key, "total_amount", (F.col("_b") - F.col("_a")).alias("_net"))
-                 .filter((F.col("_net") != 0) & F.col(key).isNotNull()))
-    return net.groupBy(key).agg(
-        F.sum("_net").alias("_rows"),
-        F.sum(F.when(F.col("total_amount").isNotNull(), F.col("_net")).otherwise(0))
-         .alias("_amounts"),
-        F.sum(F.col("total_amount") * F.col("_net")).cast("decimal(22,2)").alias("_revenue"))
+    return _weighted_totals(counts.withColumn("_net", F.col("_b") - F.col("_a")), "_net", key)
 
 
 def _groups(per_key: DataFrame, dim: DataFrame, key: str, by: list[str]) -> DataFrame:
@@ -63,9 +75,9 @@ def stored_view(spark: SparkSession, log: DataFrame, dim: DataFrame, key: str, b
                 stored_at: int, refresh_to: int, label: str) -> DataFrame:
     """Store the grouped view at ``stored_at``, refresh it to ``refresh_to``, return it."""
     table = VersionedTable(spark, new_work_dir(spark, label))
-    initial = rollup(cl.state(log, cl.main_upto(stored_at)), dim, key, by)
+    initial = _groups(_state_totals(log, cl.main_upto(stored_at), key), dim, key, by)
     table.commit(initial.select(*by, "rows", "amounts", "revenue"), stored_at, "CREATE")
-    delta = _groups(_signed_totals(log, cl.main_upto(stored_at), cl.main_upto(refresh_to), key),
+    delta = _groups(_change_totals(log, cl.main_upto(stored_at), cl.main_upto(refresh_to), key),
                     dim, key, by)
     table.commit(refresh(table.read(stored_at), delta, by), refresh_to, "REFRESH")
     return table.read(refresh_to)
