@@ -22,6 +22,7 @@ def test_split_join_equals_plain_join(spark):
     dim = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (5, "e")],
                                 "customer_id bigint, name string")
     assert hot_keys(facts, "customer_id", sample=1.0, share=0.3) == [1]
+    assert hot_keys(facts, "customer_id", sample=1.0, share=0.3, min_sampled=1000) == []
     for how in ["inner", "left", "left_anti", "left_semi"]:
         plain = facts.join(dim, "customer_id", how)
         split = split_join(facts, dim, "customer_id", how, hot=[1, 2])

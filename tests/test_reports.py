@@ -64,3 +64,24 @@ def test_views_are_registered(spark, sf_small):
     assert spark.table("branch_revenue").count() > 0
     food.food_customer_spend(spark, sf_small)
     assert spark.table("customer_sales_report").count() > 0
+
+
+SKEW_SENSITIVE = [(reports.view_sales_report, reports.VIEW_SALES_REPORT_SQL),
+                  (food.orders_since, food.ORDERS_SINCE_SQL),
+                  (reports.customer_ranking, reports.CUSTOMER_RANKING_SQL)]
+
+
+@pytest.mark.parametrize("fn,sql", SKEW_SENSITIVE, ids=[f.__name__ for f, _ in SKEW_SENSITIVE])
+def test_hot_key_paths_with_many_partitions(spark, data_root, fn, sql):
+    """With 200 shuffle partitions the walk-in customer counts as hot and is split off."""
+    import os
+    from tillroll.operators.joins import hot_keys
+    from tillroll.sources.tables import Warehouse
+    data_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert 1 in hot_keys(Warehouse(spark, data_dir).sales, "customer_id")
+        compare(fn(spark, data_dir), duck(data_dir), sql)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

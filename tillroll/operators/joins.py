@@ -21,11 +21,13 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def hot_keys(facts: DataFrame, key: str, *, sample: float = 0.01, share: float | None = None,
-             limit: int = 256, seed: int = 17) -> list:
+             limit: int = 256, min_sampled: int = 20, seed: int = 17) -> list:
     """Non-null keys holding at least ``share`` of a sample of ``facts`` (at most ``limit``).
 
     The default share is one shuffle partition's fair part of the rows: a key
-    above it alone would make its join task larger than average.
+    above it alone would make its join task larger than average.  A key also
+    needs ``min_sampled`` sampled rows, so sampling noise on small inputs
+    does not mark keys hot.
     """
     if share is None:
         parts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,7 +37,8 @@ def hot_keys(facts: DataFrame, key: str, *, sample: float = 0.01, share: float |
     total = counts.agg(F.sum("_n")).first()[0]
     if not total:
         return []
-    ranked = (counts.filter(F.col(key).isNotNull() & (F.col("_n") >= share * total))
+    ranked = (counts.filter(F.col(key).isNotNull() & (F.col("_n") >= share * total)
+                            & (F.col("_n") >= min_sampled))
                     .orderBy(F.col("_n").desc()).limit(limit))
     return [r[0] for r in ranked.select(key).collect()]
 
