@@ -1,7 +1,9 @@
-"""Column expressions shared by the reports (all JVM-side built-ins)."""
+"""Column expressions shared by the jobs (all JVM-side built-ins)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,15 @@ def money_total(c: str | Column, precision: int = 22) -> Column:
     """Re-sum of already summed money, kept at the type a single sum has."""
     c = F.col(c) if isinstance(c, str) else c
     return F.sum(c).cast(f"decimal({precision},2)")
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock time (no zone) as a literal, independent of the session time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The current UTC wall-clock time as a literal ``timestamp_ntz``."""
+    return ntz_literal(dt.datetime.now(dt.timezone.utc))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import full_name
+from ..functions.columns import full_name, ntz_literal
 from ..operators.joins import split_join
 from ..operators.ordering import top_k
 from ..operators.rollup import rollup
@@ -106,7 +106,7 @@ def orders_since(spark: SparkSession, data_dir: str,
     filter reaches the Parquet scan.
     """
     w = Warehouse(spark, data_dir)
-    orders = w.food_orders.filter(F.col("order_date") >= F.lit(since).cast("timestamp_ntz"))
+    orders = w.food_orders.filter(F.col("order_date") >= ntz_literal(since))
     cust = w.shoppers.select("customer_id", full_name().alias("customer_name"))
     return (split_join(orders, cust, "customer_id")
                   .select("order_id", "customer_name", "order_date", "status", "total_amount")

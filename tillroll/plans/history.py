@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_now
 from ..operators import changelog as cl
 from ..operators.merge import literal_rows
 from ..session import new_work_dir
@@ -40,10 +41,9 @@ class LogTable:
 
     def append(self, rows: DataFrame, version: int, operation: str, action: str,
                clone: str | None = None, fork: int | None = None) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         out = sale_columns(rows).select(
             F.lit(version).cast("bigint").alias("version"),
-            F.lit(now).cast("timestamp_ntz").alias("committed_at"),
+            utc_now().alias("committed_at"),
             F.lit(operation).alias("operation"),
             F.lit(clone).cast("string").alias("clone_name"),
             F.lit(fork).cast("bigint").alias("fork_version"),

@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ntz_literal, utc_now
 from ..operators.changelog import compare_states
 from ..operators.keys import duplicate_keys, orphans
 from ..operators.merge import delete_where, literal_rows
@@ -116,8 +117,8 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
     summary = keep("task_summary", failure_summary(w.task_runs))
     spark.range(1).select(
         F.lit("incremental_warehouse_session").alias("name"), F.lit("SUCCEEDED").alias("state"),
-        F.lit(started).cast("timestamp_ntz").alias("scheduled_time"),
-        F.current_timestamp().cast("timestamp_ntz").alias("completed_time"),
+        ntz_literal(started).alias("scheduled_time"),
+        utc_now().alias("completed_time"),
         F.lit(None).cast("string").alias("error_message"),
     ).write.mode("append").parquet(f"{work}/runs")
     step("scheduled_task", v, "tasks_summarised", summary.count())
