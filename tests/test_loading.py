@@ -167,3 +167,20 @@ def test_csv_reader_reads_short_records_with_null_tails(spark, tmp_path):
     (folder / "c.csv").write_text(HEADER + "\n9,2,3,4,5,2025-01-31\n")
     [row] = read_csv_records(spark, str(folder), SALES_CSV).collect()
     assert row.sale_id == 9 and row.total_amount is None and row._good
+
+
+def test_conform_types_text_columns(spark):
+    from tillroll.sources.stage import conform
+    # Made-up text rows: one good, one with an impossible date, one too-long name.
+    df = spark.createDataFrame(
+        [("1", "Ann", "Lee", "a@x.test", "123", "addr", "x"),
+         ("2", "Bo", "Ng", None, None, None, "y"),
+         ("x3", "Al", "Bo", "b@x.test", "1", "a", "z"),
+         ("4", "A" * 51, "Bo", "b@x.test", "1", "a", "w")],
+        "customer_id string, first_name string, last_name string, email string, "
+        "phone string, address string, tag string")
+    out = {r.tag: r for r in conform(df, CUSTOMERS_CSV).collect()}
+    assert out["x"]._good and out["x"].customer_id == 1
+    assert out["y"]._good and out["y"].email is None
+    assert not out["z"]._good and out["z"].customer_id is None
+    assert not out["w"]._good

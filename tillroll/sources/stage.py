@@ -161,14 +161,31 @@ def parse_records(lines: DataFrame, spec: CsvSpec) -> DataFrame:
     recs = recs.withColumn("_formed", F.col("_text").rlike(WELL_FORMED)) \
                .withColumn("_fields", F.when(F.col("_formed"), nulled))
     n = len(spec.fields)
-    ok = F.col("_formed") & (F.size("_fields") == n)
+    shape_ok = (F.col("_formed") & (F.size("_fields") == n)).alias("_shape_ok")
+    fields = recs.select(*LINE_COLUMNS, shape_ok,
+                         *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f.name)
+                           for i, f in enumerate(spec.fields)])
+    return conform(fields, spec, shape_ok="_shape_ok").drop("_shape_ok")
+
+
+def conform(df: DataFrame, spec: CsvSpec, shape_ok: str | None = None) -> DataFrame:
+    """Apply a declared layout to text columns named after its fields.
+
+    Each field is converted to its declared type (64-bit integers, real
+    ``yyyy-MM-dd`` dates, money with at most ten integer digits and two
+    decimals, text within its length) and ``_good`` is true when every
+    non-null field converted; ``shape_ok`` names a column that must also be
+    true (for example a correct field count).  Other columns pass through.
+    """
+    ok = F.col(shape_ok) if shape_ok else F.lit(True)
     typed = []
-    for i, fld in enumerate(spec.fields):
-        raw_f = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        value, valid = _typed(raw_f, fld)
+    for fld in spec.fields:
+        raw = F.col(fld.name)
+        value, valid = _typed(raw, fld)
         typed.append(value.alias(fld.name))
-        ok = ok & (raw_f.isNull() | valid)
-    return recs.select(*LINE_COLUMNS, *typed, F.coalesce(ok, F.lit(False)).alias("_good"))
+        ok = ok & (raw.isNull() | valid)
+    others = [c for c in df.columns if c not in spec.names]
+    return df.select(*others, *typed, F.coalesce(ok, F.lit(False)).alias("_good"))
 
 
 def _typed(raw: Column, fld: Field) -> tuple[Column, Column]:
@@ -212,14 +229,9 @@ def read_csv_records(spark: SparkSession, path: str, spec: CsvSpec) -> DataFrame
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                     .alias("modified_at")))
     # A CRLF file leaves a carriage return on its last field.
-    cleaned = {n: F.regexp_replace(F.col(f"`{n}`"), "\r\\z", "") for n in spec.names}
-    ok = F.col("_extra").isNull()
-    typed = []
-    for fld in spec.fields:
-        text = cleaned[fld.name]
-        raw_f = F.when(text.isin(*NULL_TOKENS), F.lit(None)).otherwise(text)
-        value, valid = _typed(raw_f, fld)
-        typed.append(value.alias(fld.name))
-        ok = ok & (raw_f.isNull() | valid)
-    return raw.select("file_name", "modified_at", *typed,
-                      F.coalesce(ok, F.lit(False)).alias("_good"))
+    text = [F.regexp_replace(F.col(f"`{n}`"), "\r\\z", "") for n in spec.names]
+    nulled = [F.when(t.isin(*NULL_TOKENS), F.lit(None)).otherwise(t).alias(n)
+              for t, n in zip(text, spec.names)]
+    fields = raw.select("file_name", "modified_at", F.col("_extra").isNull().alias("_shape_ok"),
+                        *nulled)
+    return conform(fields, spec, shape_ok="_shape_ok").drop("_shape_ok")
