@@ -80,3 +80,17 @@ def test_versioned_table_appends_without_copying(spark, scratch):
     reopened = VersionedTable(spark, f"{scratch}/t", base=base)
     assert reopened.versions() == [0, 1, 2, 3]
     assert sorted(r.id for r in reopened.read().collect()) == [1, 3, 4]
+
+
+def test_prefix_sum_sizes_ranges_from_rows(spark, monkeypatch):
+    from pyspark.sql import Window
+    from tillroll.operators import ordering
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 7)
+    df = spark.createDataFrame([(i, i % 13, None if i % 5 == 0 else i) for i in range(150)],
+                               "id bigint, k bigint, v bigint")
+    assert ordering._range_count(df) == 22
+    order = [F.col("k").asc(), F.col("id").asc()]
+    got = ordering.prefix_sum(df, order, "v", "run")
+    w = Window.orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.withColumn("run", F.sum("v").over(w))
+    assert _bag(got.select("id", "k", "v", "run")) == _bag(want)

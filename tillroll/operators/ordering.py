@@ -33,8 +33,20 @@ def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> Dat
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+# Rows per range bucket of a global prefix sum: each bucket's window sorts
+# and holds about this many narrow rows in one task.
+ROWS_PER_RANGE = 2_000_000
+
+
 def _range_count(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    """Number of range buckets: enough that none exceeds ``ROWS_PER_RANGE`` rows.
+
+    One count of the input (answered from Parquet footers for a plain scan)
+    sizes the buckets to the data, never below the shuffle partition count.
+    """
+    floor = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = df.count()
+    return max(floor, -(-rows // ROWS_PER_RANGE))
 
 
 def prefix_sum(df: DataFrame, order: list[Column], value: str, out: str, *,
@@ -45,6 +57,8 @@ def prefix_sum(df: DataFrame, order: list[Column], value: str, out: str, *,
     ``count_out`` (optional) receives the number of non-null values in the
     same frame, so callers can tell "no value reached yet" from zero.
     The result keeps every input row; its type is the sum type of ``value``.
+    The offsets table has one row per range bucket, so its broadcast stays
+    small (a few hundred thousand rows at 10^12 input rows).
     """
     n = partitions or _range_count(df)
     ranged = reliable_checkpoint(
