@@ -91,7 +91,7 @@ def build_star_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 NIGHTLY_REPORTS = [
     "total_revenue", "customer_revenue", "product_revenue", "branch_revenue",
     "category_revenue", "state_revenue", "regional_sales", "monthly_revenue",
-    "monthly_revenue_calendar", "quarterly_revenue", "daily_sales_trend",
+    "monthly_revenue_calendar", "quarterly_revenue", "weekly_sales_trend", "daily_sales_trend",
     "highest_spending_customer", "highest_spending_name", "highest_revenue_branch",
     "top_customers", "top_products", "top_branches", "customer_ranking", "branch_ranking",
     "top_product_per_category", "membership_purchase_trend", "product_dashboard",
