@@ -8,7 +8,8 @@ import pytest
 
 from tillroll.plans import loading, upserts
 from tillroll.sources.stage import (CUSTOMERS_CSV, SALES_CSV, deliveries, first_landings,
-                                    parse_records, read_csv_records, read_stage_files)
+                                    list_stage_folder, parse_records, read_csv_records,
+                                    read_stage_files)
 from oracle import compare, duck
 
 T1 = dt.datetime(2026, 3, 1, 10, 0)
@@ -93,6 +94,8 @@ def test_read_stage_files_round_trip(spark, tmp_path):
     folder = tmp_path / "stage" / "sales"
     folder.mkdir(parents=True)
     (folder / "x.csv").write_bytes(b"h1,h2\r\n1,2\r\n3,4\r\n")
+    [listed] = list_stage_folder(spark, str(tmp_path / "stage")).collect()
+    assert listed.file_name == "sales/x.csv" and listed.size_bytes == 17
     lines = read_stage_files(spark, str(tmp_path / "stage")).collect()
     assert sorted((r.file_name, r.line_no, r.line) for r in lines) == [
         ("sales/x.csv", 1, "h1,h2\r"), ("sales/x.csv", 2, "1,2\r"), ("sales/x.csv", 3, "3,4\r")]

@@ -101,6 +101,22 @@ def read_stage_files(spark: SparkSession, stage_dir: str) -> DataFrame:
                         .alias("line_no"), "line")
 
 
+def list_stage_folder(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """One row per file below ``stage_dir``: name below the folder, modification time, size.
+
+    Only the listing columns of the binary-file source are selected, so file
+    contents are never read.
+    """
+    root = stage_dir.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+                  .select("path", "modificationTime", "length"))
+    return files.select(
+        F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
+         .alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").cast("bigint").alias("size_bytes"))
+
+
 def _escape(s: str) -> str:
     out = []
     for ch in s:
