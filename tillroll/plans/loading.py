@@ -154,8 +154,7 @@ def skip_loaded(load: StageLoad, ledger_path: str) -> DataFrame:
     """
     spark = load.spark
     d = deliveries(load.lines)
-    firsts = first_landings(load.lines)
-    fresh = d.join(firsts, DELIVERY, "left_semi")
+    fresh = d.join(first_landings(load.lines, d), DELIVERY, "left_semi")
     content = ["file_name", "size_bytes", "line_count", "_h1", "_h2"]
     try:
         ledger = spark.read.parquet(ledger_path)

@@ -143,15 +143,16 @@ def deliveries(lines: DataFrame) -> DataFrame:
         F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
 
 
-def first_landings(lines: DataFrame) -> DataFrame:
+def first_landings(lines: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Deliveries that are not byte-identical re-landings of an earlier one.
 
     Returns ``(file_name, modified_at)`` of every delivery whose file_name
     and content did not arrive before (by ``modified_at``).  One row per
-    delivery, so the window over each name's landings is small.
+    delivery, so the window over each name's landings is small.  Pass the
+    ``deliveries`` of ``lines`` when already computed.
     """
     from pyspark.sql import Window
-    d = deliveries(lines)
+    d = deliveries(lines) if delivered is None else delivered
     same = Window.partitionBy("file_name", "size_bytes", "line_count", "_h1", "_h2") \
                  .orderBy("modified_at")
     return (d.withColumn("_rn", F.row_number().over(same)).filter(F.col("_rn") == 1)
