@@ -1,7 +1,7 @@
 """Loading landed CSV deliveries into typed tables.
 
 Every load parses the stage's record lines once (see ``sources.stage``),
-writes the parsed records with their good/bad verdict to the job's work
+writes the parsed records with their good/bad flag to the job's work
 folder, and derives everything else from that written table: the typed rows
 appended to the target table, the quarantine of bad lines (kept verbatim
 with file and line number), and per-delivery load counts.  Writing the
