@@ -93,3 +93,11 @@ def test_insert_into_clone_leaves_main(spark, sf_small):
     assert after.filter(F.col("sale_id") == 999).count() >= 1
     main = cl.state(history._log(spark, sf_small), cl.main_upto(10 ** 9))
     assert main.filter((F.col("sale_id") == 999) & (F.col("product_id") == 100001)).count() == 0
+
+
+def test_interval_diff_equals_full_diff(spark, data_root):
+    log = history._log(spark, os.path.join(data_root, "odd"))
+    for start, end in [(1, 2), (100, 250), (299, 300), (300, 360), (0, 360)]:
+        full = cl.diff(log, cl.main_upto(start), cl.main_upto(end))
+        fast = cl.interval_diff(log, start, end)
+        assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0

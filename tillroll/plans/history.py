@@ -72,7 +72,7 @@ FROM c, range(n::BIGINT)
 def change_capture(spark: SparkSession, data_dir: str, start: int = 300,
                    end: int = 360) -> DataFrame:
     """Net row changes of the main table from ``start`` to ``end``."""
-    return cl.diff(_log(spark, data_dir), cl.main_upto(start), cl.main_upto(end))
+    return cl.interval_diff(_log(spark, data_dir), start, end)
 
 
 _CHANGES_CTE = """
@@ -114,7 +114,7 @@ WHERE net > 0
 def change_insert_count(spark: SparkSession, data_dir: str, start: int = 300,
                         end: int = 360) -> DataFrame:
     """How many rows newly arrived in the main table between two versions."""
-    counts = cl.bag_counts(_log(spark, data_dir),
+    counts = cl.bag_counts(cl.touched_rows(_log(spark, data_dir), start, end),
                            {"_a": cl.main_upto(start), "_b": cl.main_upto(end)})
     return counts.agg(F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))),
                                  F.lit(0)).cast("bigint").alias("inserted_rows"))

@@ -42,14 +42,16 @@ def _state_totals(log: DataFrame, state: Column, key: str) -> DataFrame:
     return _weighted_totals(cl.bag_counts(log, {"_n": state}), "_n", key)
 
 
-def _change_totals(log: DataFrame, before: Column, after: Column, key: str) -> DataFrame:
-    """Per-key signed totals of the net changes between two states.
+def _change_totals(log: DataFrame, start: int, end: int, key: str) -> DataFrame:
+    """Per-key signed totals of the net changes between two main-table versions.
 
     The deltas come from the net change capture (bag difference of the two
     states), so a logged delete of a row that was not present cannot push a
-    group below what a recompute would give.
+    group below what a recompute would give.  Only rows that the versions
+    in between touch are counted.
     """
-    counts = cl.bag_counts(log, {"_a": before, "_b": after})
+    counts = cl.bag_counts(cl.touched_rows(log, start, end),
+                           {"_a": cl.main_upto(start), "_b": cl.main_upto(end)})
     return _weighted_totals(counts.withColumn("_net", F.col("_b") - F.col("_a")), "_net", key)
 
 
@@ -77,8 +79,7 @@ def stored_view(spark: SparkSession, log: DataFrame, dim: DataFrame, key: str, b
     table = VersionedTable(spark, new_work_dir(spark, label))
     initial = _groups(_state_totals(log, cl.main_upto(stored_at), key), dim, key, by)
     table.commit(initial.select(*by, "rows", "amounts", "revenue"), stored_at, "CREATE")
-    delta = _groups(_change_totals(log, cl.main_upto(stored_at), cl.main_upto(refresh_to), key),
-                    dim, key, by)
+    delta = _groups(_change_totals(log, stored_at, refresh_to, key), dim, key, by)
     table.commit(refresh(table.read(stored_at), delta, by), refresh_to, "REFRESH")
     return table.read(refresh_to)
 
