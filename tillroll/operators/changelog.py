@@ -107,27 +107,33 @@ def compare_states(before: DataFrame, after: DataFrame,
     return net_to_changes(net, columns)
 
 
-def touched_rows(log: DataFrame, start: int, end: int,
-                 columns: list[str] = SALE_COLUMNS) -> DataFrame:
-    """Main-table log rows up to ``end`` for rows that also appear in (start, end].
+def rows_touched_by(log: DataFrame, changed: Column, within: Column,
+                    columns: list[str] = SALE_COLUMNS) -> DataFrame:
+    """Log rows selected by ``within`` whose row also occurs in the ``changed`` log rows.
 
-    A row that no version in the interval inserts or deletes has the same
-    count at ``start`` and ``end``, so net changes only need the others.
-    Candidates are found by a hash of the row: the interval's distinct
+    A row that no ``changed`` log row inserts or deletes has the same count
+    in the states being compared, so a comparison only needs the others.
+    Candidates are found by a hash of the row: the changed rows' distinct
     hashes are broadcast when their count is under the bound, so the whole
     log is filtered map-side instead of being shuffled.  A hash collision
-    only adds a row whose net change is zero.
+    only adds a row whose count difference is zero.
     """
     from .merge import fits_broadcast
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
-    version = F.col("version")
-    interval = (log.filter(is_main() & (version > start) & (version <= end))
-                   .select(row_hash.alias("_h")).distinct())
-    candidates = F.broadcast(interval) if fits_broadcast(interval) else interval
-    return (log.filter(main_upto(end)).withColumn("_h", row_hash)
+    hashes = log.filter(changed).select(row_hash.alias("_h")).distinct()
+    candidates = F.broadcast(hashes) if fits_broadcast(hashes) else hashes
+    return (log.filter(within).withColumn("_h", row_hash)
                .join(candidates, "_h", "left_semi").drop("_h"))
 
 
+def touched_rows(log: DataFrame, start: int, end: int,
+                 columns: list[str] = SALE_COLUMNS) -> DataFrame:
+    """Main-table log rows up to ``end`` for rows that also appear in (start, end]."""
+    version = F.col("version")
+    changed = is_main() & (version > start) & (version <= end)
+    return rows_touched_by(log, changed, main_upto(end), columns)
+
+
 def interval_diff(log: DataFrame, start: int, end: int,
                   columns: list[str] = SALE_COLUMNS) -> DataFrame:
     """Net row changes of the main table from version ``start`` to ``end``."""

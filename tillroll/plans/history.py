@@ -239,8 +239,14 @@ def clone_isolation_diff(spark: SparkSession, data_dir: str, clone: str = "qa_cl
     fork = cl.fork_version(log, clone)
     if fork is None:
         raise ValueError(f"no clone named {clone!r} in the log")
-    counts = cl.bag_counts(log, {"_c": cl.clone_state_cond(clone, fork),
-                                 "_m": cl.main_upto(at)})
+    # Only rows the clone wrote, or main wrote between the fork and ``at``,
+    # can differ between the two sides.
+    version = F.col("version")
+    lo, hi = min(fork, at), max(fork, at)
+    changed = cl.clone_rows(clone) | (cl.is_main() & (version > lo) & (version <= hi))
+    rows = cl.rows_touched_by(log, changed, cl.main_upto(hi) | cl.clone_rows(clone))
+    counts = cl.bag_counts(rows, {"_c": cl.clone_state_cond(clone, fork),
+                                  "_m": cl.main_upto(at)})
     net = counts.select(*SALE_COLUMNS, (F.col("_c") - F.col("_m")).alias("_net")) \
                 .filter(F.col("_net") != 0)
     sided = net.select(*SALE_COLUMNS,
