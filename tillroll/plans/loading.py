@@ -37,12 +37,16 @@ DELIVERY = ["file_name", "modified_at"]
 class StageLoad:
     """One load run: parsed records of a stage, written once, plus the outputs."""
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, spec: CsvSpec, work_dir: str):
+    def __init__(self, spark: SparkSession, lines: DataFrame, spec: CsvSpec, work_dir: str,
+                 chosen: DataFrame | None = None):
+        """``chosen`` (optional) limits the load to those deliveries before parsing."""
         self.spark = spark
         self.spec = spec
         self.work = work_dir
         self.lines = lines.filter(F.col("file_name").startswith(spec.prefix))
-        parse_records(self.lines, spec).write.mode("overwrite").parquet(f"{work_dir}/parsed")
+        to_parse = self.lines if chosen is None else self.lines.join(
+            chosen.select(*DELIVERY), DELIVERY, "left_semi")
+        parse_records(to_parse, spec).write.mode("overwrite").parquet(f"{work_dir}/parsed")
         self.parsed = spark.read.parquet(f"{work_dir}/parsed")
 
     def only(self, chosen: DataFrame) -> DataFrame:
@@ -146,32 +150,49 @@ def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.quarantine()
 
 
-def skip_loaded(load: StageLoad, ledger_path: str) -> DataFrame:
-    """Deliveries to load: first landings not already in the ledger; updates the ledger.
+def new_deliveries(spark: SparkSession, lines: DataFrame, ledger_path: str,
+                   stash: str) -> DataFrame:
+    """Deliveries to load: first landings whose name and content the ledger lacks.
 
     The ledger holds (file_name, modified_at, size_bytes, line_count,
-    fingerprint) of every delivery loaded so far.
+    fingerprint) of every delivery loaded so far.  The choice is written to
+    ``stash`` so every later step sees the same deliveries; call
+    ``record_loaded`` once their rows are appended.
     """
-    spark = load.spark
-    d = deliveries(load.lines)
-    fresh = d.join(first_landings(load.lines, d), DELIVERY, "left_semi")
+    d = deliveries(lines)
+    fresh = d.join(first_landings(lines, d), DELIVERY, "left_semi")
     content = ["file_name", "size_bytes", "line_count", "_h1", "_h2"]
     try:
         ledger = spark.read.parquet(ledger_path)
         fresh = fresh.join(ledger.select(*content), content, "left_anti")
     except AnalysisException:
         pass  # no delivery loaded yet
-    fresh.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path).join(fresh.select(*DELIVERY), DELIVERY, "left_semi")
+    fresh.write.mode("overwrite").parquet(stash)
+    return spark.read.parquet(stash)
+
+
+def record_loaded(chosen: DataFrame, ledger_path: str) -> None:
+    """Add loaded deliveries to the ledger (after their rows were appended)."""
+    chosen.write.mode("append").parquet(ledger_path)
+
+
+def new_files_load(spark: SparkSession, lines: DataFrame, spec: CsvSpec,
+                   work: str) -> StageLoad:
+    """A default-copy load: only deliveries new to the ledger are parsed."""
+    scoped = lines.filter(F.col("file_name").startswith(spec.prefix))
+    chosen = new_deliveries(spark, scoped, f"{work}/ledger", f"{work}/to_load")
+    return StageLoad(spark, scoped, spec, work, chosen=chosen)
 
 
 def load_sales_skip_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default copy: skip re-landed files whose name and content were already loaded."""
-    load = _load(spark, data_dir, SALES_CSV, "load-skip")
-    chosen = skip_loaded(load, f"{load.work}/ledger")
-    records = load.only(chosen)
-    load.quarantine(records)
-    return load.append(_sales_with_source(load.good(records), with_time=True), "sales")
+    work = new_work_dir(spark, "load-skip")
+    load = new_files_load(spark, Warehouse(spark, data_dir).landed.select(*LINE_COLUMNS),
+                      SALES_CSV, work)
+    load.quarantine()
+    out = load.append(_sales_with_source(load.good(), with_time=True), "sales")
+    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
+    return out
 
 
 def load_sales_force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,16 +204,18 @@ def load_sales_force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customer deliveries (skipping identical re-landings) with length checks."""
-    load = _load(spark, data_dir, CUSTOMERS_CSV, "load-customers")
-    chosen = skip_loaded(load, f"{load.work}/ledger")
-    records = load.only(chosen)
-    load.quarantine(records)
-    rows = load.good(records).select(
+    work = new_work_dir(spark, "load-customers")
+    load = new_files_load(spark, Warehouse(spark, data_dir).landed.select(*LINE_COLUMNS),
+                      CUSTOMERS_CSV, work)
+    load.quarantine()
+    rows = load.good().select(
         F.col("customer_id").cast("bigint"), "first_name", "last_name", "email", "phone",
         "address", F.col("file_name").alias("source_file"),
         F.col("modified_at").alias("source_modified_at"),
         F.col("line_no").cast("bigint").alias("source_line"))
-    return load.append(rows, "customers")
+    out = load.append(rows, "customers")
+    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
+    return out
 
 
 def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +229,12 @@ def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     from .quality import audit_keys
     from .reports import star_fact
     w = Warehouse(spark, data_dir)
-    load = StageLoad(spark, w.landed.select(*LINE_COLUMNS), SALES_CSV,
-                     new_work_dir(spark, "daily-star"))
-    chosen = skip_loaded(load, f"{load.work}/ledger")
-    records = load.only(chosen)
-    load.quarantine(records)
+    work = new_work_dir(spark, "daily-star")
+    load = new_files_load(spark, w.landed.select(*LINE_COLUMNS), SALES_CSV, work)
+    load.quarantine()
     history = VersionedTable(spark, f"{load.work}/sales_history", base=w.sales)
-    version = history.append(sale_columns(load.good(records)), operation="COPY")
+    version = history.append(sale_columns(load.good()), operation="COPY")
+    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
     fact_path = f"{load.work}/fact_sales"
     star_fact(history.read(version)).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)

@@ -34,7 +34,7 @@ from ..sources.stage import LINE_COLUMNS, SALES_CSV
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 from ..sources.versions import VersionedTable
 from .history import TEST_SALE
-from .loading import StageLoad, skip_loaded
+from .loading import new_files_load, record_loaded
 from .quality import file_checks
 from .tasks import failure_summary
 from .upserts import merge_staged
@@ -60,11 +60,10 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
                       detail_rows))
 
     # 1. history load
-    load = StageLoad(spark, w.landed.select(*LINE_COLUMNS), SALES_CSV, f"{work}/load")
-    chosen = skip_loaded(load, f"{work}/load/ledger")
-    records = load.only(chosen)
-    bad = load.quarantine(records).count()
-    v = sales.append(sale_columns(load.good(records)), operation="COPY")
+    load = new_files_load(spark, w.landed.select(*LINE_COLUMNS), SALES_CSV, f"{work}/load")
+    bad = load.quarantine().count()
+    v = sales.append(sale_columns(load.good()), operation="COPY")
+    record_loaded(spark.read.parquet(f"{work}/load/to_load"), f"{work}/load/ledger")
     step("history_load", v, "quarantined_lines", bad)
 
     # 2. staging
