@@ -15,6 +15,7 @@ from ..sources.tables import read_table
 from .context_mixing import score_texts
 from .labelled import fold_of
 from .mixing import mix_report
+from .neighbours import nearest
 from .packing import pack_documents
 from .quality_rules import judge
 from .subwords import score_quality
@@ -70,3 +71,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, data_dir, "documents"), learn=fold_of(10) != 0)
     return scored.select("doc_id", (fold_of(10) == 0).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    return nearest(read_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
