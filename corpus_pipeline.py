@@ -15,6 +15,10 @@ from tillroll.sources.tables import read_table
 
 STAGES = [
     ("quality rules", stages.keep_by_rules),
+    ("quality classifier", stages.keep_by_quality),
+    ("near duplicates", stages.keep_one_of_each),
+    ("source mix", stages.mix_sources),
+    ("packing", stages.pack_sequences),
 ]
 
 

@@ -18,6 +18,7 @@ from .mixing import mix_report
 from .neighbours import nearest
 from .packing import pack_documents
 from .quality_rules import judge
+from .sketch_join import near_duplicates
 from .subwords import score_quality
 from .token_counts import count_tokens
 from .toxicity import score_toxicity
@@ -76,3 +77,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, among all others."""
     return nearest(read_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)

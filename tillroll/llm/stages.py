@@ -3,10 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from ..sources.tables import read_table
+from .labelled import fold_of
+from .mixing import mix_documents
+from .packing import pack_documents
 from .quality_rules import keep_documents
+from .queries import tokenizer_json
+from .sketch_join import near_duplicates
+from .subwords import score_quality
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the adaptive quality rules keep."""
     return keep_documents(docs)
+
+
+def keep_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts; it learns from the labels table."""
+    scored = score_quality(docs, read_table(spark, data_dir, "labels"), learn=fold_of(5) != 0)
+    return scored.where("predicted = 1").select("row.*")
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of every group of near duplicates."""
+    path = new_work_dir(spark, "groups") + "/kept"
+    near_duplicates(docs).where("component_id = doc_id").select("doc_id").distinct().write.parquet(
+        path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources reads them."""
+    return mix_documents(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return pack_documents(docs, tokenizer_json())
