@@ -171,12 +171,12 @@ def keep_documents(docs: DataFrame, rules: list[Rule] | None = None,
                    least: int = LEAST_DOCUMENTS, fence: float = FENCE) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    The measures are taken twice, once for the limits and once while the
-    documents pass, which costs less than shuffling their texts to join them
-    with a stored verdict.
+    The documents are written once with their measures beside them, so the
+    limits and the verdicts read stored numbers and no text is shuffled.
     """
     rules = rules or default_rules()
     folder = new_work_dir(docs.sparkSession, "quality")
-    bounds = _stored(limits(text_measures(docs), rules, least, fence), f"{folder}/limits")
     row = F.struct(*[docs[c] for c in docs.columns]).alias("_row")
-    return _judged(text_measures(docs, row), bounds, rules).where("kept").select("_row.*")
+    measures = _stored(text_measures(docs, row), f"{folder}/measures")
+    bounds = _stored(limits(measures, rules, least, fence), f"{folder}/limits")
+    return _judged(measures, bounds, rules).where("kept").select("_row.*")
