@@ -43,7 +43,7 @@ _between_words = re.compile(r"[\W_]+")
 
 def folded(text: str | None) -> str:
     """Lower-case text with lookalikes replaced and one space before and after each word."""
-    return f" {_between_words.sub(' ', (text or '').lower().translate(FOLD))} "
+    return f" {_between_words.sub(' ', (text or '').lower().translate(FOLD)).strip()} "
 
 
 def beginnings(text: str, least: int = 4) -> set[str]:
