@@ -27,6 +27,7 @@ CASES = [
     (history.clone_state, history.CLONE_STATE_SQL),
     (history.insert_test_sale_into_clone, history.INSERT_TEST_SALE_INTO_CLONE_SQL),
     (history.clone_isolation_diff, history.CLONE_ISOLATION_DIFF_SQL),
+    (history.find_deleted_sales, history.FIND_DELETED_SALES_SQL),
     (history.audit_trail_by_version, history.AUDIT_TRAIL_BY_VERSION_SQL),
     (views.materialized_branch_revenue, views.MATERIALIZED_BRANCH_REVENUE_SQL),
     (views.materialized_top_customers, views.MATERIALIZED_TOP_CUSTOMERS_SQL),
@@ -101,3 +102,12 @@ def test_interval_diff_equals_full_diff(spark, data_root):
         full = cl.diff(log, cl.main_upto(start), cl.main_upto(end))
         fast = cl.interval_diff(log, start, end)
         assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+def test_restore_at_an_older_version_adds_just_the_deleted_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    log = spark.read.parquet(f"{data_dir}/sale_log.parquet").where("clone_name IS NULL AND version <= 300")
+    last = log.where("operation = 'DELETE'").agg(F.max("version")).first()[0]
+    deleted = log.where((F.col("version") == last) & (F.col("change_action") == "DELETE")).count()
+    before = cl.state(log, F.lit(True)).count()
+    assert history.restore_deleted(spark, data_dir, at=300).count() == before + deleted

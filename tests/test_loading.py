@@ -53,6 +53,16 @@ def test_sales_record_rules(spark):
     assert got == want
 
 
+def test_very_long_lines_are_quarantined_and_good_lines_load(spark):
+    # Made-up lines: one enormous quoted field, one line of separators.
+    rows = [("sales/a.csv", T1, 2, '9,2,3,4,5,2025-01-31,"' + "x" * 500_000 + '"'),
+            ("sales/a.csv", T1, 3, "," * 200_000),
+            ("sales/a.csv", T1, 4, "1,2,3,4,5,2025-01-31,10.50")]
+    got = {r.line_no: r._good for r in
+           parse_records(_lines(spark, rows), SALES_CSV).select("line_no", "_good").collect()}
+    assert got == {2: False, 3: False, 4: True}
+
+
 def test_sales_typed_values(spark):
     rows = [("sales/a.csv", T1, 2, '"7",2,3,4,5,2025-01-31,"1"'),
             ("sales/a.csv", T1, 3, "8,,null,NULL,5,2025-01-31,")]

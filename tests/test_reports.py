@@ -1,8 +1,12 @@
 """Report catalogue against plain SQL over the same tables (DuckDB)."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from tillroll.plans import food, reports
+from tillroll.sources.tables import SALE_SCHEMA
 from oracle import compare, duck
 
 CASES = [
@@ -85,3 +89,16 @@ def test_hot_key_paths_with_many_partitions(spark, data_root, fn, sql):
         compare(fn(spark, data_dir), duck(data_dir), sql)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_week_over_new_year_is_one_row(spark, scratch):
+    day = dt.date
+    dates = [day(2024, 12, 29), day(2024, 12, 30), day(2025, 1, 1), day(2025, 1, 6), day(2024, 1, 1)]
+    spark.createDataFrame([(n, 1, 1, 1, 1, d, Decimal(1)) for n, d in enumerate(dates)],
+                          SALE_SCHEMA).write.parquet(f"{scratch}/sale_records.parquet")
+    spark.createDataFrame([(d, d.isocalendar().week, d.year) for d in dates],
+                          "date date, week_no bigint, year bigint"
+                          ).write.parquet(f"{scratch}/calendar_days.parquet")
+    got = [(r.year, r.week_no, r.transactions)
+           for r in reports.weekly_sales_trend(spark, scratch).collect()]
+    assert got == [(2024, 1, 1), (2024, 52, 1), (2025, 1, 2), (2025, 2, 1)]

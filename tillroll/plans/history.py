@@ -128,25 +128,25 @@ SELECT coalesce(sum(CASE WHEN net > 0 THEN net ELSE 0 END), 0)::BIGINT AS insert
 def restore_deleted(spark: SparkSession, data_dir: str, at: int = 360) -> DataFrame:
     """Re-insert the rows removed by the latest DELETE statement up to ``at``.
 
-    The restore is committed as a new main version (operation RESTORE) in the
-    log extension; the result is the table at ``at`` with the restored rows
+    The restore is committed as a new version (operation RESTORE) after every
+    version of the log, whatever ``at`` is; the result is the table at ``at`` with the restored rows
     appended.
     """
     work = new_work_dir(spark, "restore")
     table = LogTable(spark, _log(spark, data_dir), work)
     log = table.log()
     main = log.filter(cl.is_main() & (F.col("version") <= at))
-    last_delete, last_version = main.agg(
-        F.max(F.when(F.col("operation") == "DELETE", F.col("version"))),
-        F.max("version")).first()
+    last_delete = main.agg(
+        F.max(F.when(F.col("operation") == "DELETE", F.col("version")))).first()[0]
     current = cl.state(log, cl.main_upto(at))
     if last_delete is None:
         return current
     deleted = main.filter((F.col("version") == last_delete) & cl.is_delete())
-    table.append(deleted, (last_version or 0) + 1, "RESTORE", "INSERT")
+    version = log.agg(F.max("version")).first()[0] + 1
+    table.append(deleted, version, "RESTORE", "INSERT")
     # The restored rows are appended to the table as it stands, as a plain
     # re-insert does, whatever copies of them are already present.
-    restored = table.log().filter(cl.is_main() & (F.col("version") == last_version + 1))
+    restored = table.log().filter(cl.is_main() & (F.col("version") == version))
     return current.unionByName(restored.select(*SALE_COLUMNS))
 
 
@@ -310,3 +310,46 @@ SELECT line, version, max(operation) AS operation, max(committed_at) AS committe
          AS updated_keys
 FROM k GROUP BY 1, 2
 """
+
+
+def find_deleted_sales(spark: SparkSession, data_dir: str, clone: str = "qa_clone") -> DataFrame:
+    """The sales removed by the latest delete, looked up in three places.
+
+    ``place`` is ``before_delete`` (the main table just before that delete),
+    ``main`` (the current main table) or the name of the clone; each row comes
+    as often as that table holds it.
+    """
+    log = Warehouse(spark, data_dir).sale_log
+    main, own = cl.is_main(), F.col("clone_name") == clone
+    last, fork = log.agg(
+        F.max(F.when(main & (F.col("operation") == "DELETE"), F.col("version"))),
+        F.max(F.when(own, F.col("fork_version")))).first()
+    deleted = (log.filter(main & cl.is_delete() & (F.col("version") == F.lit(last)))
+               .select("sale_id").filter("sale_id IS NOT NULL").distinct())
+    of_sale = log.join(deleted, "sale_id", "left_semi")
+    places = F.array_compact(F.array(
+        F.when(main & (F.col("version") < F.lit(last)), F.lit("before_delete")),
+        F.when(main, F.lit("main")),
+        F.when((main & (F.col("version") <= F.lit(fork))) | own, F.lit(clone))))
+    counted = (of_sale.select(F.explode(places).alias("place"), *SALE_COLUMNS,
+                              F.when(cl.is_insert(), 1).when(cl.is_delete(), -1).alias("_change"))
+               .groupBy("place", *SALE_COLUMNS).agg(F.sum("_change").alias("_n")))
+    return cl.expand(counted, "_n").select("place", *SALE_COLUMNS)
+
+
+FIND_DELETED_SALES_SQL = """
+WITH d AS (SELECT max(version) AS v FROM sale_log WHERE clone_name IS NULL AND operation = 'DELETE'),
+k AS (SELECT max(fork_version) AS v FROM sale_log WHERE clone_name = 'qa_clone'),
+s AS (SELECT DISTINCT sale_id FROM sale_log, d
+      WHERE clone_name IS NULL AND change_action = 'DELETE' AND version = d.v),
+p AS (
+  SELECT 'before_delete' AS place, l.* FROM sale_log l, d WHERE clone_name IS NULL AND version < d.v
+  UNION ALL SELECT 'main', l.* FROM sale_log l WHERE clone_name IS NULL
+  UNION ALL SELECT 'qa_clone', l.* FROM sale_log l, k
+            WHERE (clone_name IS NULL AND version <= k.v) OR clone_name = 'qa_clone'),
+c AS (SELECT place, sale_id, customer_id, product_id, branch_id, quantity, sale_date, total_amount,
+             greatest(sum(CASE change_action WHEN 'INSERT' THEN 1 ELSE -1 END), 0) AS n
+      FROM p JOIN s USING (sale_id) GROUP BY ALL)
+SELECT place, sale_id, customer_id, product_id, branch_id, quantity, sale_date, total_amount
+FROM c, range(n::BIGINT)
+"""

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import new_work_dir
-from ..sources.stage import (CUSTOMERS_CSV, FIELD_AFTER_COMMA, LINE_COLUMNS, SALES_CSV,
-                             WELL_FORMED, CsvSpec, deliveries,
+from ..sources.stage import (CUSTOMERS_CSV, LINE_COLUMNS, SALES_CSV,
+                             CsvSpec, deliveries,
                              first_landings, parse_records)
 from ..sources.tables import Warehouse, sale_columns
 from ..sources.versions import VersionedTable
@@ -262,6 +262,10 @@ def load_stage_folder(spark: SparkSession, stage_dir: str, spec: CsvSpec = SALES
 
 # ------------------------------------------------- the same results in plain SQL
 
+# One CSV field in the reference SQL's regular expressions, which have no possessive repeats.
+_SQL_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
+
+
 def _parse_sql(spec: CsvSpec) -> str:
     """A CTE ``p`` parsing the stage lines of ``spec`` in plain SQL (DuckDB dialect)."""
     checks, values = [], []
@@ -288,8 +292,8 @@ WITH r AS (
   SELECT file_name, modified_at, line_no, line, regexp_replace(line, '\r$', '') AS t
   FROM landed_lines WHERE starts_with(file_name, '{spec.prefix}') AND line_no > 1),
 f AS (
-  SELECT *, regexp_full_match(t, '{WELL_FORMED[1:-2]}') AS formed,
-         list_transform(regexp_extract_all(',' || t, '{FIELD_AFTER_COMMA}', 1),
+  SELECT *, regexp_full_match(t, '{_SQL_FIELD}(?:,{_SQL_FIELD})*') AS formed,
+         list_transform(regexp_extract_all(',' || t, ',({_SQL_FIELD})', 1),
            lambda x: CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS u
   FROM r),
 g AS (

@@ -258,18 +258,22 @@ GROUP BY 1, 2, 3
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str,
         w: Warehouse | None = None) -> DataFrame:
-    """Per calendar year and ISO week of the date dimension: transactions, units, revenue.
+    """Per ISO year and week of the sale date: transactions, units, revenue.
 
-    Weeks are taken as the calendar records them (calendar year with ISO
-    week number), so a week that spans New Year appears under both years.
+    A week belongs to the year that holds its Thursday, so a week over New Year
+    is one row.
     """
-    t = calendar_totals(_wh(spark, data_dir, w), ["year", "week_no"])
+    w = _wh(spark, data_dir, w)
+    thursday = F.date_add("date", 3 - F.weekday("date"))
+    weeks = w.calendar.select(F.col("date").alias("sale_date"), F.year(thursday).cast("bigint").alias("year"),
+                              "week_no").distinct()
+    t = rollup_totals(w.key_totals("sale_date"), weeks, "sale_date", ["year", "week_no"])
     return (t.select("year", "week_no", F.col("rows").alias("transactions"), "units", "revenue")
              .orderBy(_asc("year"), _asc("week_no")))
 
 
 WEEKLY_SALES_TREND_SQL = """
-SELECT d.year, d.week_no, count(*) AS transactions, sum(s.quantity) AS units,
+SELECT isoyear(d.date) AS year, d.week_no, count(*) AS transactions, sum(s.quantity) AS units,
        sum(s.total_amount) AS revenue
 FROM sale_records s JOIN calendar_days d ON s.sale_date = d.date
 GROUP BY 1, 2

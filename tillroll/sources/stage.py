@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["file_name", "modified_at", "line_no", "line"]
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'[^",]*'
+# Possessive repeats (*+) never go back, so lines of any length take constant stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line of well-formed CSV fields.
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*\\z"
+WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field preceded by its separator (the line is prefixed with a comma).
 FIELD_AFTER_COMMA = f",({_QUOTED}|{_PLAIN})"
 
