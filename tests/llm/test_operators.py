@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm import sketch_join
 from tillroll.llm.chat_format import (Turn, conversation_digests, format_turn, parse_conversation)
 from tillroll.llm.components import connected
 from tillroll.llm.context_mixing import score_texts
@@ -147,7 +148,9 @@ def test_formatted_turns_read_back(spark):
     assert got[None]["n_turns"] == 1 and got[None]["loss_chars"] == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("block", [sketch_join.BLOCK, 6])
+def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(sketch_join, "BLOCK", block)
     # Made up: a crowd of copies with a few words changed, more than are paired directly.
     crowd = [" ".join(w if (k * j) % 41 else f"new{k}" for j, w in enumerate(["x", *[f"c{i}" for i in range(200)]], 1))
              for k in range(40)]

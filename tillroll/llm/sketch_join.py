@@ -37,6 +37,8 @@ from .textbytes import Words, mix, shingle_sets, slices
 
 # Groups of up to this many sets that share a part are paired directly.
 FEW = 12
+# Larger groups are dealt into blocks of about this many sets; a task compares two of them.
+BLOCK = 4096
 # Bits of the table that tells tasks which sets to hand on; it is sent to all of them.
 FILTER_BITS = 26
 
@@ -266,6 +268,11 @@ class SketchJoin:
         With ``roots`` (set_id, root) it is all possible pairs between components.
         """
         percent, all_pairs = self.percent, roots is not None
+        # A task sees two blocks of a crowd. Forests over all pairs of blocks together hold one
+        # over the whole crowd, as an edge that a part can do without is not needed at all.
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
+                          lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
 
         def choose(table: pa.Table) -> pa.Table:
             ids, size = table.column("set_id").to_numpy(), table.column("size").to_numpy()
@@ -281,7 +288,11 @@ class SketchJoin:
         rows = crowds.join(sketches, "set_id")
         if roots is not None:
             rows = rows.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        return rows.groupBy("key").applyInArrow(choose, "a bigint, b bigint").distinct()
+        rows = (rows.withColumn("blocks", blocks)
+                .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+                .withColumn("other", F.explode(others))
+                .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+        return rows.groupBy("key", "low", "high").applyInArrow(choose, "a bigint, b bigint").distinct()
 
     def run(self) -> DataFrame:
         """(doc_id, n_shingles, component_id) of every document."""
@@ -289,7 +300,7 @@ class SketchJoin:
         met = self.stored(self.meetings(), "met")
         counts = met.groupBy("key").agg(F.count("*").alias("n"))
         met = met.join(counts, "key")
-        few, crowds = met.where(F.col("n") <= FEW), met.where(F.col("n") > FEW).drop("n")
+        few, crowds = met.where(F.col("n") <= FEW), met.where(F.col("n") > FEW)
         direct = (few.select("key", F.col("set_id").alias("a"))
                   .join(few.select("key", F.col("set_id").alias("b")), "key").where("a < b")
                   .select("a", "b").distinct())
