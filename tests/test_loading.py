@@ -197,3 +197,26 @@ def test_conform_types_text_columns(spark):
     assert out["y"]._good and out["y"].email is None
     assert not out["z"]._good and out["z"].customer_id is None
     assert not out["w"]._good
+
+
+def test_loads_repeat_safely(spark, sf_small, scratch, monkeypatch):
+    """A load that fails before its ledger entry leaves nothing behind; a second one adds nothing."""
+    load = lambda: loading.load_sales_skip_loaded(spark, sf_small, scratch)
+
+    def fail(_):
+        raise RuntimeError("stopped before the ledger was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loading.StageLoad, "record", fail)
+        with pytest.raises(RuntimeError):
+            load()
+    for _ in range(2):
+        compare(load(), duck(sf_small), loading.LOAD_SALES_SKIP_LOADED_SQL)
+
+
+def test_a_table_not_yet_written_reads_as_none(spark, scratch):
+    from tillroll.sources.tables import read_if_written
+    path = f"{scratch}/numbers"
+    assert read_if_written(spark, path) is None
+    spark.range(3).write.parquet(path)
+    assert read_if_written(spark, path).count() == 3

@@ -16,38 +16,50 @@ Copy modes:
 * skip-loaded (the default copy): byte-identical re-landings of a file
   already loaded are skipped, using a ledger of loaded deliveries;
 * force: every delivery loads again, so repeated deliveries repeat rows.
+
+A load writes below its own id.  Default-copy loads count as done once their
+deliveries are in the ledger under that id; what an interrupted load left
+behind is never read, and its deliveries are loaded again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..session import new_work_dir
 from ..sources.stage import (CUSTOMERS_CSV, LINE_COLUMNS, SALES_CSV,
                              CsvSpec, deliveries,
                              first_landings, parse_records)
-from ..sources.tables import Warehouse, sale_columns
+from ..sources.tables import Warehouse, read_if_written, sale_columns
 from ..sources.versions import VersionedTable
 
 DELIVERY = ["file_name", "modified_at"]
 
 
+def new_load_id() -> str:
+    return f"load-{uuid.uuid4().hex}"
+
+
 class StageLoad:
     """One load run: parsed records of a stage, written once, plus the outputs."""
 
     def __init__(self, spark: SparkSession, lines: DataFrame, spec: CsvSpec, work_dir: str,
-                 chosen: DataFrame | None = None):
+                 chosen: DataFrame | None = None, load_id: str | None = None):
         """``chosen`` (optional) limits the load to those deliveries before parsing."""
         self.spark = spark
         self.spec = spec
         self.work = work_dir
+        self.chosen = chosen
+        self.load_id = load_id or new_load_id()
         self.lines = lines.filter(F.col("file_name").startswith(spec.prefix))
         to_parse = self.lines if chosen is None else self.lines.join(
             chosen.select(*DELIVERY), DELIVERY, "left_semi")
-        parse_records(to_parse, spec).write.mode("overwrite").parquet(f"{work_dir}/parsed")
-        self.parsed = spark.read.parquet(f"{work_dir}/parsed")
+        path = f"{work_dir}/{self.load_id}/parsed"
+        parse_records(to_parse, spec).write.parquet(path)
+        self.parsed = spark.read.parquet(path)
 
     def only(self, chosen: DataFrame) -> DataFrame:
         """Parsed records of the chosen deliveries."""
@@ -60,15 +72,24 @@ class StageLoad:
     def quarantine(self, records: DataFrame | None = None) -> DataFrame:
         """Write bad lines verbatim to the quarantine table and return it."""
         r = self.parsed if records is None else records
-        path = f"{self.work}/quarantine"
-        r.filter(~F.col("_good")).select(*LINE_COLUMNS).write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.append(r.filter(~F.col("_good")).select(*LINE_COLUMNS), "quarantine")
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Append typed rows to a table of the work folder and return the table."""
         path = f"{self.work}/{table}"
-        rows.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        rows.write.parquet(f"{path}/load_id={self.load_id}")
+        return self.spark.read.parquet(path).drop("load_id")
+
+    def record(self) -> None:
+        """Add the chosen deliveries to the ledger: from now on this load counts as done."""
+        (self.chosen.withColumn("load_id", F.lit(self.load_id))
+         .write.mode("append").parquet(f"{self.work}/ledger"))
+
+    def recorded(self, table: str) -> DataFrame:
+        """Rows of a table of the work folder from all loads in the ledger."""
+        done = self.spark.read.parquet(f"{self.work}/ledger").select("load_id").distinct()
+        return (self.spark.read.parquet(f"{self.work}/{table}")
+                .join(done, "load_id", "left_semi").drop("load_id"))
 
     def counts(self, records: DataFrame | None = None,
                chosen: DataFrame | None = None) -> DataFrame:
@@ -156,43 +177,43 @@ def new_deliveries(spark: SparkSession, lines: DataFrame, ledger_path: str,
 
     The ledger holds (file_name, modified_at, size_bytes, line_count,
     fingerprint) of every delivery loaded so far.  The choice is written to
-    ``stash`` so every later step sees the same deliveries; call
-    ``record_loaded`` once their rows are appended.
+    ``stash`` so every later step sees the same deliveries.
     """
     d = deliveries(lines)
     fresh = d.join(first_landings(lines, d), DELIVERY, "left_semi")
     content = ["file_name", "size_bytes", "line_count", "_h1", "_h2"]
-    try:
-        ledger = spark.read.parquet(ledger_path)
+    ledger = read_if_written(spark, ledger_path)
+    if ledger is not None:
         fresh = fresh.join(ledger.select(*content), content, "left_anti")
-    except AnalysisException:
-        pass  # no delivery loaded yet
-    fresh.write.mode("overwrite").parquet(stash)
+    fresh.write.parquet(stash)
     return spark.read.parquet(stash)
 
 
-def record_loaded(chosen: DataFrame, ledger_path: str) -> None:
-    """Add loaded deliveries to the ledger (after their rows were appended)."""
-    chosen.write.mode("append").parquet(ledger_path)
-
-
 def new_files_load(spark: SparkSession, lines: DataFrame, spec: CsvSpec,
                    work: str) -> StageLoad:
-    """A default-copy load: only deliveries new to the ledger are parsed."""
+    """A default-copy load: only deliveries new to the ledger are parsed.
+
+    Call ``record`` once everything that the load gives is written.
+    """
     scoped = lines.filter(F.col("file_name").startswith(spec.prefix))
-    chosen = new_deliveries(spark, scoped, f"{work}/ledger", f"{work}/to_load")
-    return StageLoad(spark, scoped, spec, work, chosen=chosen)
+    load_id = new_load_id()
+    chosen = new_deliveries(spark, scoped, f"{work}/ledger", f"{work}/{load_id}/to_load")
+    return StageLoad(spark, scoped, spec, work, chosen=chosen, load_id=load_id)
+
 
+def load_sales_skip_loaded(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
+    """Default copy: skip re-landed files whose name and content were already loaded.
 
-def load_sales_skip_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default copy: skip re-landed files whose name and content were already loaded."""
-    work = new_work_dir(spark, "load-skip")
+    Loads given the same ``work_dir`` share a ledger and a table; the table is returned.
+    """
+    work = work_dir or new_work_dir(spark, "load-skip")
     load = new_files_load(spark, Warehouse(spark, data_dir).landed.select(*LINE_COLUMNS),
                       SALES_CSV, work)
     load.quarantine()
-    out = load.append(_sales_with_source(load.good(), with_time=True), "sales")
-    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
-    return out
+    load.append(_sales_with_source(load.good(), with_time=True), "sales")
+    load.record()
+    return load.recorded("sales")
 
 
 def load_sales_force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +223,13 @@ def load_sales_force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append(sale_columns(load.good()), "sales")
 
 
-def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load customer deliveries (skipping identical re-landings) with length checks."""
-    work = new_work_dir(spark, "load-customers")
+def load_customer_files(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
+    """Load customer deliveries (skipping identical re-landings) with length checks.
+
+    Loads given the same ``work_dir`` share a ledger and a table; the table is returned.
+    """
+    work = work_dir or new_work_dir(spark, "load-customers")
     load = new_files_load(spark, Warehouse(spark, data_dir).landed.select(*LINE_COLUMNS),
                       CUSTOMERS_CSV, work)
     load.quarantine()
@@ -213,9 +238,9 @@ def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "address", F.col("file_name").alias("source_file"),
         F.col("modified_at").alias("source_modified_at"),
         F.col("line_no").cast("bigint").alias("source_line"))
-    out = load.append(rows, "customers")
-    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
-    return out
+    load.append(rows, "customers")
+    load.record()
+    return load.recorded("customers")
 
 
 def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +259,7 @@ def sales_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     load.quarantine()
     history = VersionedTable(spark, f"{load.work}/sales_history", base=w.sales)
     version = history.append(sale_columns(load.good()), operation="COPY")
-    record_loaded(spark.read.parquet(f"{work}/to_load"), f"{work}/ledger")
+    load.record()
     fact_path = f"{load.work}/fact_sales"
     star_fact(history.read(version)).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)

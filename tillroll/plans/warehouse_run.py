@@ -34,7 +34,7 @@ from ..sources.stage import LINE_COLUMNS, SALES_CSV
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 from ..sources.versions import VersionedTable
 from .history import TEST_SALE
-from .loading import new_files_load, record_loaded
+from .loading import new_files_load
 from .quality import file_checks
 from .tasks import failure_summary
 from .upserts import merge_staged
@@ -63,7 +63,7 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
     load = new_files_load(spark, w.landed.select(*LINE_COLUMNS), SALES_CSV, f"{work}/load")
     bad = load.quarantine().count()
     v = sales.append(sale_columns(load.good()), operation="COPY")
-    record_loaded(spark.read.parquet(f"{work}/load/to_load"), f"{work}/load/ledger")
+    load.record()
     step("history_load", v, "quarantined_lines", bad)
 
     # 2. staging

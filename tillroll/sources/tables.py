@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Column names shared by the sales history, staged rows and change log.
 SALE_COLUMNS = ["sale_id", "customer_id", "product_id", "branch_id",
@@ -31,6 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if nothing was written there yet.
+
+    A folder without data files, as an interrupted first write leaves it,
+    counts as not written.  Any other failure is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class Warehouse:
     """Lazy accessors for the warehouse tables in one folder."""
 
