@@ -4,7 +4,7 @@
 per sale record, keyed by yyyyMMdd date) as Parquet tables and audits the
 declared keys on what was written.  ``retail_report_suite`` runs the report
 catalogue as one job: the fact is reduced once per foreign key (customer,
-product, branch, sale date), those per-key totals are written, and every
+product, branch, sale date), those per-key totals are written, and
 most reports are answered from them instead of from the fact.
 """
 
