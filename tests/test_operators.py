@@ -30,6 +30,32 @@ def test_split_join_equals_plain_join(spark):
         assert _bag(split) == _bag(plain), how
 
 
+def test_hot_and_missing_keys_are_dealt_over_many_tasks(spark):
+    """Orphan checks and staged-file checks on rows of which most share a key or have none."""
+    from tillroll.operators.keys import orphans
+    from tillroll.plans.quality import file_checks
+    rows = [("a.csv", i, None if i % 10 == 0 else i, 1 if i % 3 else None, 5, 7)
+            for i in range(3000)] + [("b.csv", 1, 1, 44, 6, None), ("b.csv", 1, 1, 44, 6, None)]
+    staged = spark.createDataFrame(rows, "file_name string, line_no bigint, sale_id bigint, "
+                                         "customer_id bigint, product_id bigint, branch_id bigint")
+    known = spark.createDataFrame([(1, 5, 7), (1, None, None)],
+                                  "customer_id bigint, product_id bigint, branch_id bigint")
+    assert orphans(staged, known, "customer_id").count() == 1000 + 2
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dim = known.select("customer_id").distinct().hint("merge")
+        per_task = [r["count"] for r in
+                    split_join(staged, dim, "customer_id", "left", hot={1: 0.6})
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(per_task) == 3002 and max(per_task) < 1500
+    history = spark.createDataFrame([(1,), (2,), (2,)], "sale_id bigint")
+    got = {r.file_name: tuple(r)[1:] for r in
+           file_checks(staged, history, known, known, known).collect()}
+    assert got == {"a.csv": (3000, 300, 1, 1000, 0, 0, 2698, 2), "b.csv": (1, 0, 1, 1, 1, 1, 0, 1)}
+
+
 def test_prefix_sum_matches_window_with_ties_and_nulls(spark):
     from pyspark.sql import Window
     rows = [(i, dt.date(2026, 1, 1 + i % 5) if i % 11 else None,

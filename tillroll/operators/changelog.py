@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import SALE_COLUMNS
+from .joins import split_join
 
 LOG_COLUMNS = ["version", "committed_at", "operation", "clone_name", "fork_version",
                "change_action"] + SALE_COLUMNS
@@ -113,17 +114,15 @@ def rows_touched_by(log: DataFrame, changed: Column, within: Column,
 
     A row that no ``changed`` log row inserts or deletes has the same count
     in the states being compared, so a comparison only needs the others.
-    Candidates are found by a hash of the row: the changed rows' distinct
-    hashes are broadcast when their count is under the bound, so the whole
-    log is filtered map-side instead of being shuffled.  A hash collision
-    only adds a row whose count difference is zero.
+    Candidates are found by a hash of the row, so only one number per changed
+    row meets the log; while those are few, Spark broadcasts them and the log
+    is not shuffled.  A hash collision only adds a row whose count difference
+    is zero.
     """
-    from .merge import fits_broadcast
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
     hashes = log.filter(changed).select(row_hash.alias("_h")).distinct()
-    candidates = F.broadcast(hashes) if fits_broadcast(hashes) else hashes
     return (log.filter(within).withColumn("_h", row_hash)
-               .join(candidates, "_h", "left_semi").drop("_h"))
+               .join(hashes, "_h", "left_semi").drop("_h"))
 
 
 def touched_rows(log: DataFrame, start: int, end: int,
@@ -145,7 +144,7 @@ def net_to_changes(net: DataFrame, columns: list[str] = SALE_COLUMNS) -> DataFra
     flags = (net.filter(F.col("sale_id").isNotNull()).groupBy("sale_id")
                 .agg(F.max(F.col("_net") > 0).alias("_has_ins"),
                      F.max(F.col("_net") < 0).alias("_has_del")))
-    flagged = net.join(flags, "sale_id", "left").select(
+    flagged = split_join(net, flags, "sale_id", "left", hot={}).select(
         *columns, "_net",
         F.coalesce(F.col("_has_ins") & F.col("_has_del"), F.lit(False)).alias("is_update"))
     changes = flagged.select(

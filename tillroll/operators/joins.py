@@ -2,62 +2,80 @@
 
 When the dimension is too big to broadcast, Spark shuffles both sides on the
 key, and every fact row of a hot key (the walk-in customer holds a tenth of
-all sales; assume a single key may hold a third) lands in one task.
-``split_join`` keeps such keys out of the shuffle: the hot keys are found
-from a sample of the fact (a bounded list), their dimension rows are counted
-and, within a proven size bound, broadcast, and the hot fact rows are joined
-map-side; all other rows take the ordinary shuffled join.  The result is the
-exact join whatever the sample says: the sample only decides which rows take
-which path.
+all sales; assume a single key may hold a third) lands in one task.  So do
+all rows without a key, which an outer or anti join has to keep.
+``split_join`` adds a salt to the join key: rows of a hot key are dealt over
+as many salts as the key holds shares of a task, and only that key's
+dimension rows are repeated once per salt; rows without a key match nothing
+and are dealt over all salts.  The result is the exact join whatever the
+sample says: the sample only decides how finely a key is dealt out.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
 
-# Largest number of dimension rows that may be broadcast for the hot keys.
-MAX_BROADCAST_ROWS = 2_000_000
+def _shuffle_partitions(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def hot_keys(facts: DataFrame, key: str, *, sample: float = 0.01, share: float | None = None,
-             limit: int = 256, min_sampled: int = 20, seed: int = 17) -> list:
-    """Non-null keys holding at least ``share`` of a sample of ``facts`` (at most ``limit``).
+def key_shares(facts: DataFrame, key: str, *, sample: float = 0.01, share: float | None = None,
+               min_sampled: int = 20, seed: int = 17) -> dict:
+    """Hot keys of ``facts`` with their share of the rows, estimated from a sample.
 
-    The default share is one shuffle partition's fair part of the rows: a key
-    above it alone would make its join task larger than average.  A key also
-    needs ``min_sampled`` sampled rows, so sampling noise on small inputs
-    does not mark keys hot.
+    A key is hot from ``share`` on, by default one shuffle partition's fair
+    part of the rows, so there are never more hot keys than shuffle
+    partitions.  A key also needs ``min_sampled`` sampled rows, so sampling
+    noise on small inputs does not mark keys hot.
     """
-    if share is None:
-        parts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = 1.0 / max(parts, 1)
+    share = share or 1.0 / _shuffle_partitions(facts)
     sampled = facts.select(key).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0]
     if not total:
-        return []
-    ranked = (counts.filter(F.col(key).isNotNull() & (F.col("_n") >= share * total)
-                            & (F.col("_n") >= min_sampled))
-                    .orderBy(F.col("_n").desc()).limit(limit))
-    return [r[0] for r in ranked.select(key).collect()]
+        return {}
+    hot = (counts.filter(F.col(key).isNotNull() & (F.col("_n") >= share * total)
+                         & (F.col("_n") >= min_sampled))
+                 .orderBy(F.col("_n").desc()))
+    return {row[0]: row[1] / total for row in hot.select(key, "_n").collect()}
+
+
+def hot_keys(facts: DataFrame, key: str, **options) -> list:
+    """The hot keys of ``facts``, largest first (see ``key_shares``)."""
+    return list(key_shares(facts, key, **options))
 
 
 def split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-               hot: list | None = None) -> DataFrame:
-    """``facts.join(dim, key, how)`` with hot keys joined map-side.
+               hot: dict | Iterable | None = None) -> DataFrame:
+    """``facts.join(dim, key, how)`` with hot keys and missing keys dealt over many tasks.
 
     ``how`` is a join that keeps the fact side: inner, left, left_semi or
-    left_anti.  Columns come out as the plain join's would.
+    left_anti.  ``hot`` gives the hot keys with their shares (without shares
+    each is dealt over all tasks); by default they are found from a sample.
+    Pass ``{}`` for a key known to be even but for missing values.  Columns
+    come out as the plain join's would.
     """
+    parts = _shuffle_partitions(facts)
     if hot is None:
-        hot = hot_keys(facts, key)
-    if not hot:
-        return facts.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.filter(is_hot)
-    if hot_dim.count() > MAX_BROADCAST_ROWS:
-        return facts.join(dim, key, how)
-    hot_side = facts.filter(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_side = facts.filter(~is_hot | F.col(key).isNull()).join(dim, key, how)
-    return hot_side.unionByName(cold_side)
+        hot = key_shares(facts, key)
+    shares = hot if isinstance(hot, dict) else dict.fromkeys(hot, 1.0)
+    # The salt follows from the row itself, so a recomputed task deals its rows out alike.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
+    salts = F.lit(1)
+    if shares:
+        schema = StructType([StructField(key, facts.schema[key].dataType),
+                             StructField("_salts", IntegerType())])
+        table = F.broadcast(facts.sparkSession.createDataFrame(
+            [(k, math.ceil(s * parts) + 1) for k, s in shares.items()], schema))
+        facts, dim = facts.join(table, key, "left"), dim.join(table, key, "left")
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+    dealt = F.when(F.col(key).isNull(), F.lit(parts)).otherwise(salts)
+    facts = facts.withColumn("_salt", F.pmod(row_hash, dealt).cast("int")).drop("_salts")
+    dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return facts.join(dim, [key, "_salt"], how).drop("_salt")

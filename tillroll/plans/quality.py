@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import key_shares, split_join
 from ..operators.keys import (duplicate_keys, orphan_count, orphans,
                               primary_key_violations)
 from ..sources.tables import WAREHOUSE_TABLES, Warehouse
@@ -160,10 +161,11 @@ def file_checks(staged: DataFrame, sales: DataFrame, shoppers: DataFrame, produc
     """Per staged file: null keys, repeated keys, orphans, new versus existing keys.
 
     Staged rows are counted once per (file_name, line_no).  Reference checks
-    use left joins to distinct key sets; the sales history is first cut down
-    to the staged keys with a semi join, so only matching history keys are
-    shuffled, not the whole history.
+    use left joins to distinct key sets, which deal the walk-in customer and
+    rows without a key over many tasks; the sales history is first cut down
+    to the staged keys with a semi join.
     """
+    hot = key_shares(staged, "customer_id")
     staged = (staged.select("file_name", "line_no", "sale_id", "customer_id", "product_id",
                             "branch_id").dropDuplicates(["file_name", "line_no"]))
     lines_per_key = (staged.filter(F.col("sale_id").isNotNull()).groupBy("sale_id")
@@ -176,11 +178,12 @@ def file_checks(staged: DataFrame, sales: DataFrame, shoppers: DataFrame, produc
     staged_keys = staged.select("sale_id").filter(F.col("sale_id").isNotNull()).distinct()
     history_keys = (sales.select("sale_id").join(staged_keys, "sale_id", "left_semi")
                      .distinct().withColumn("_existing", F.lit(True)))
-    checked = (staged.join(lines_per_key, "sale_id", "left")
-                     .join(known(shoppers, "customer_id", "_cust"), "customer_id", "left")
-                     .join(known(products, "product_id", "_prod"), "product_id", "left")
-                     .join(known(branches, "branch_id", "_branch"), "branch_id", "left")
-                     .join(history_keys, "sale_id", "left"))
+    keyed = split_join(staged, lines_per_key.join(history_keys, "sale_id", "left"), "sale_id",
+                       "left", hot={})
+    checked = (split_join(keyed, known(shoppers, "customer_id", "_cust"), "customer_id", "left",
+                          hot=hot)
+               .join(known(products, "product_id", "_prod"), "product_id", "left")
+               .join(known(branches, "branch_id", "_branch"), "branch_id", "left"))
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

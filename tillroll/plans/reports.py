@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, full_name, month_start
-from ..operators.joins import hot_keys, split_join
+from ..operators.joins import key_shares, split_join
 from ..operators.ordering import first_per_group, prefix_sum, rank_desc, top_k
 from ..operators.rollup import rollup_totals
 from ..sources.tables import Warehouse
@@ -679,7 +679,7 @@ def sales_report_rows(w: Warehouse) -> DataFrame:
     prod = w.products.select("product_id", "product_name", "category")
     branch = w.branches.select("branch_id", "branch_name")
     # Hot customers are found from the fact's key column alone, not the joined rows.
-    hot = hot_keys(sales, "customer_id")
+    hot = key_shares(sales, "customer_id")
     joined = split_join(sales.join(prod, "product_id").join(branch, "branch_id"), cust,
                         "customer_id", hot=hot)
     return joined.select("sale_id", "customer_name", "product_name", "category", "branch_name",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import hot_keys, split_join
+from ..operators.joins import key_shares, split_join
 from ..session import new_work_dir
 from ..sources.tables import SALE_COLUMNS, Warehouse
 from .star import audit_star, current_customers
@@ -25,7 +25,7 @@ def check_sales(w: Warehouse, star: dict[str, DataFrame]) -> DataFrame:
 
     sales = w.sales.select(*SALE_COLUMNS).distinct().join(shared, "sale_id", "left")
     sales = split_join(sales, known("dim_customer", "customer_id"), "customer_id", "left",
-                       hot=hot_keys(w.sales, "customer_id"))
+                       hot=key_shares(w.sales, "customer_id"))
     days = star["dim_date"].select(F.col("date").alias("sale_date"), "date_id")
     sales = (sales.join(known("dim_product", "product_id"), "product_id", "left")
              .join(known("dim_branch", "branch_id"), "branch_id", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import delete_where, fits_broadcast, latest_by_key, upsert
+from ..operators.merge import delete_where, latest_by_key, upsert
 from ..session import new_work_dir
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 from ..sources.versions import VersionedTable
@@ -32,15 +32,14 @@ def merge_staged(target: DataFrame, staged: DataFrame, stash: str | None = None)
     line_no) wins; staged rows with a NULL sale_id never match and are each
     inserted once per (file_name, line_no).  The merge reads the winners
     three times (update, matched keys, inserts); with ``stash`` set they are
-    computed once and written there.  Winners under the broadcast bound are
-    broadcast, so the history is streamed and not shuffled.
+    computed once and written there.
     """
     winners = latest_by_key(staged, "sale_id", STAGED_ORDER, VALUES)
     if stash:
         winners.write.mode("overwrite").parquet(stash)
         winners = target.sparkSession.read.parquet(stash)
     merged = upsert(target.select(*SALE_COLUMNS), winners.select(*SALE_COLUMNS), "sale_id",
-                    VALUES, broadcast=fits_broadcast(winners))
+                    VALUES)
     keyless = (staged.filter(F.col("sale_id").isNull())
                      .dropDuplicates(["file_name", "line_no"]).select(*SALE_COLUMNS))
     return sale_columns(merged.unionByName(keyless))
