@@ -159,9 +159,8 @@ def test_merge_twice_changes_nothing_but_keyless_rows(spark, sf_mid):
 def test_csv_reader_agrees_with_line_parser(spark, tmp_path):
     folder = tmp_path / "csv" / "sales"
     folder.mkdir(parents=True)
-    short = "9,2,3,4,5,2025-01-31"
     lines = [line for line, _ in SALES_LINES
-             if line and not line.endswith('"1') and line != short]
+             if line and not line.endswith('"1')]
     (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(lines) + "\n")
     (folder / "b.csv").write_bytes((HEADER + "\r\n1,2,3,4,5,2025-01-31,2\r\n").encode())
     got = sorted(((r.sale_id, r.total_amount, r._good)
@@ -174,12 +173,17 @@ def test_csv_reader_agrees_with_line_parser(spark, tmp_path):
     assert got == want
 
 
-def test_csv_reader_reads_short_records_with_null_tails(spark, tmp_path):
+def test_csv_reader_rejects_records_of_another_length(spark, tmp_path):
     folder = tmp_path / "short"
     folder.mkdir()
-    (folder / "c.csv").write_text(HEADER + "\n9,2,3,4,5,2025-01-31\n")
-    [row] = read_csv_records(spark, str(folder), SALES_CSV).collect()
-    assert row.sale_id == 9 and row.total_amount is None and row._good
+    long_line = "1" + "," * 200_000
+    bad = ["9,2,3,4,5,2025-01-31", "9,2,3,4,5,2025-01-31,1.00,7", "9", long_line,
+           "x" * 500_000 + ",2,3,4,5,2025-01-31,1.00"]
+    good = "8,2,3,4,5,2025-01-31,"
+    (folder / "c.csv").write_text("\n".join([HEADER, *bad, good]) + "\n")
+    rows = read_csv_records(spark, str(folder), SALES_CSV).collect()
+    assert [r.sale_id for r in rows if r._good] == [8]
+    assert [r.line for r in rows if not r._good] == bad
 
 
 def test_conform_types_text_columns(spark):

@@ -44,11 +44,16 @@ NULL_TOKENS = ["", "null", "NULL"]
 INTEGER = r"^-?[0-9]+\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONEY = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+# Kinds of declared fields with the type that they load as.
+SQL_TYPES = {"bigint": "bigint", "date": "date", "timestamp": "timestamp_ntz",
+             "money": "decimal(12,2)", "text": "string"}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A declared CSV column: name, kind (bigint, date, money, text), text length."""
+    """A declared CSV column: name, kind (a key of ``SQL_TYPES``), text length."""
     name: str
     kind: str
     max_chars: int | None = None
@@ -168,6 +173,12 @@ def parse_records(lines: DataFrame, spec: CsvSpec) -> DataFrame:
     non-null field of its declared type).
     """
     recs = lines.filter(F.col("file_name").startswith(spec.prefix) & (F.col("line_no") > 1))
+    return _parse_lines(recs.select(*LINE_COLUMNS), spec)
+
+
+def _parse_lines(recs: DataFrame, spec: CsvSpec) -> DataFrame:
+    """``recs`` with the declared columns read from ``line``, and ``_good``."""
+    columns = recs.columns
     text = F.when(F.col("line").endswith("\r"),
                   F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
     recs = recs.withColumn("_text", text)
@@ -180,7 +191,7 @@ def parse_records(lines: DataFrame, spec: CsvSpec) -> DataFrame:
                .withColumn("_fields", F.when(F.col("_formed"), nulled))
     n = len(spec.fields)
     shape_ok = (F.col("_formed") & (F.size("_fields") == n)).alias("_shape_ok")
-    fields = recs.select(*LINE_COLUMNS, shape_ok,
+    fields = recs.select(*columns, shape_ok,
                          *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f.name)
                            for i, f in enumerate(spec.fields)])
     return conform(fields, spec, shape_ok="_shape_ok").drop("_shape_ok")
@@ -217,39 +228,29 @@ def _typed(raw: Column, fld: Field) -> tuple[Column, Column]:
     if fld.kind == "money":
         v = raw.try_cast("decimal(12,2)")
         return v, raw.rlike(MONEY) & v.isNotNull()
+    if fld.kind == "timestamp":
+        v = raw.try_cast("timestamp_ntz")
+        return v, raw.rlike(TIMESTAMP) & v.isNotNull()
+    if fld.kind != "text":
+        raise ValueError(f"unknown kind {fld.kind!r} of field {fld.name}")
     valid = F.lit(True) if fld.max_chars is None else (F.char_length(raw) <= fld.max_chars)
     return raw, valid
 
 
 def read_csv_records(spark: SparkSession, path: str, spec: CsvSpec) -> DataFrame:
-    """Read delivered CSV files with Spark's CSV reader under the declared layout.
-
-    Fields bind by position (the header line is skipped) and are read as
-    text; ``""`` quoting with doubled quotes follows CSV rules.  One extra
-    text column catches records with too many fields.  The CSV reader gives
-    a missing trailing field and an empty one the same NULL, so a record
-    that is too short reads its missing fields as NULL here; the line-table
-    loaders (``parse_records``) reject such records.  NULL tokens and typed
-    validation follow the same rules as ``parse_records``.  Output:
-    ``file_name`` (full path), ``modified_at``, the typed columns and
-    ``_good``.  Line numbers are not available from the CSV reader; use the
-    line table where they matter.
+    """Read delivered CSV files under the declared layout, large files in many tasks.
+
+    Files are read as text lines and parsed like those of the stage, so a
+    line of any length or field count is judged and never stops the load.
+    The header line, the declared names with commas, is left out.  Output:
+    ``file_name`` (full path), ``modified_at``, ``line``, the typed columns
+    and ``_good``.  Lines are not numbered; use the line table where their
+    position matters.
     """
-    names = spec.names + ["_extra"]
-    schema = ", ".join(f"`{n}` string" for n in names)
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("sep", ",").option("quote", '"')
-           .option("escape", '"').option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("recursiveFileLookup", True)
-           .csv(path)
-           .select("*", F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                    .alias("modified_at")))
-    # A CRLF file leaves a carriage return on its last field.
-    text = [F.regexp_replace(F.col(f"`{n}`"), "\r\\z", "") for n in spec.names]
-    nulled = [F.when(t.isin(*NULL_TOKENS), F.lit(None)).otherwise(t).alias(n)
-              for t, n in zip(text, spec.names)]
-    fields = raw.select("file_name", "modified_at", F.col("_extra").isNull().alias("_shape_ok"),
-                        *nulled)
-    return conform(fields, spec, shape_ok="_shape_ok").drop("_shape_ok")
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                      .alias("modified_at"),
+                     F.col("value").alias("line")))
+    header = ",".join(spec.names)
+    return _parse_lines(lines.filter(~F.col("line").isin(header, header + "\r")), spec)
