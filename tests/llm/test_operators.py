@@ -194,6 +194,25 @@ def test_nearest_vectors(spark):
     assert {v for q, v in found if q == 0} == {600, 601, 602, 603, 604}
 
 
+def recall(spark, vectors, every, **settings):
+    """Share of the true five nearest that are found for every ``every``-th vector."""
+    unit = vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
+    asked = np.arange(0, len(unit), every)
+    score = unit[asked] @ unit.T
+    score[np.arange(len(asked)), asked] = -2
+    want = {(int(q), int(v)) for q, own in zip(asked, np.argsort(-score, 1)[:, :5]) for v in own}
+    table = spark.createDataFrame(
+        pa.table({"vec_id": np.arange(len(unit)), "embedding": list(vectors)}))
+    got = nearest(table, F.col("vec_id") % every == 0, **settings).collect()
+    return len(want & {(r["query_id"], r["vec_id"]) for r in got}) / len(want)
+
+
+def test_nearest_among_almost_equal_vectors(spark):
+    random = np.random.default_rng(3)
+    made = random.standard_normal(64) + 0.001 * random.standard_normal((1000, 64))
+    assert recall(spark, made, 50) >= 0.9
+
+
 def test_language_model_scores(docs):
     learn = F.col("doc_id") % 3 != 0
     texts = [(k, [*words(lower(t)), "\n"]) for k, t in rows(docs)]

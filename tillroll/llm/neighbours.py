@@ -13,9 +13,8 @@ found then, a wider circle each time.
 
 Equal vectors are one node of the graph, which remembers the smallest ids that
 share it; so thousands of copies neither crowd each other's neighbour lists nor
-hide the smallest ids among ties.  Graph and search compare vectors rounded to
-a byte per component; the best are measured again on the original ones in
-double precision.
+hide the smallest ids among ties.  All comparisons use the original components
+in double precision, so they also tell apart vectors that are almost equal.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
+from pyspark.storagelevel import StorageLevel
 
 from ..session import new_work_dir
 
@@ -33,18 +34,19 @@ from ..session import new_work_dir
 LEAF = 1000
 # Sampled vectors that the trees' hyperplanes are learned from, at most.
 TREE_SAMPLE = 20_000
+# Similarities this close may change places when they are computed in another order.
+CLOSE = 1e-12
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Unit vectors from a column of equally long vectors of one byte per component."""
+    """Unit vectors in double precision from a column of equally long vectors."""
     if not len(column):
-        return np.zeros((0, 1), np.float32)
+        return np.zeros((0, 1))
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_binary())
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    rows = np.frombuffer(data, np.int8)[at[0]:at[-1]].reshape(len(column), -1).astype(np.float32)
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    rows = rows.reshape(len(column), -1)
+    rows /= np.abs(rows).max(1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
@@ -52,26 +54,18 @@ def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of all vectors that have a direction: finite and not all zero."""
     good = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
                     & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(good)
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+    kind = "array<float>" if single else "array<double>"
+    return vectors.where(good).select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind))
 
 
 def distinct_nodes(vectors: DataFrame, ids: int) -> DataFrame:
-    """One row per distinct vector: its smallest id, up to ``ids`` smallest ids, unit vector."""
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for values in batch.column("embedding").to_pylist():
-                v = np.array(values, np.float64)
-                out.append(np.rint(127 * v / np.abs(v).max()).astype(np.int8).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("members"), pa.array(out, pa.binary())],
-                ["node", "members", "unit"])
-
+    """One row per distinct vector: its smallest id, up to ``ids`` smallest ids, the vector."""
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     return (vectors.distinct().withColumn("place", place).where(F.col("place") <= ids)
             .groupBy("embedding").agg(F.min("vec_id").alias("node"),
                                       F.sort_array(F.collect_list("vec_id")).alias("members"))
-            .mapInArrow(units, "node bigint, members array<bigint>, unit binary"))
+            .select("node", "members", F.col("embedding").alias("unit")))
 
 
 class ProjectionTree:
@@ -88,7 +82,7 @@ class ProjectionTree:
                     a, b = rows[random.choice(len(rows), 2, replace=False)]
                     plane = a - b
                 else:
-                    plane = random.standard_normal(sample.shape[1]).astype("f4")
+                    plane = random.standard_normal(sample.shape[1])
                 side = rows @ plane
                 middle = float(np.median(side)) if len(side) else 0.0
                 self.planes[path] = plane, middle
@@ -105,21 +99,33 @@ class ProjectionTree:
         return path
 
 
-def _best(edges: DataFrame, keep: int, *keys: str) -> DataFrame:
-    """The ``keep`` most similar distinct ``near`` per key; ties go to the smaller id."""
-    order = Window.partitionBy(*keys).orderBy(F.desc("similar"), "near")
-    return (edges.groupBy(*keys, "near").agg(F.max("similar").alias("similar"))
+def _best(edges: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` most similar distinct ``near`` per node; ties go to the smaller id.
+
+    An edge is fresh if all rows that name it are.
+    """
+    order = Window.partitionBy("node").orderBy(F.desc("similar"), "near")
+    return (edges.groupBy("node", "near").agg(F.max("similar").alias("similar"),
+                                              F.min("fresh").alias("fresh"))
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep)
             .drop("place"))
 
 
-EDGE = "node bigint, near bigint, similar float"
+def _around_each(graph: DataFrame, keep: int) -> DataFrame:
+    """(node, near, fresh): the neighbours of every node and its most similar followers."""
+    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"),
+                                   "similar", "fresh"), keep)
+    return (graph.select("node", "near", "fresh").union(followers.select("node", "near", "fresh"))
+            .groupBy("node", "near").agg(F.max("fresh").alias("fresh")))
+
+
+EDGE = "node bigint, near bigint, similar double, fresh boolean"
 
 
 def _edges(node, near, similar) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(node, pa.int64()), pa.array(near, pa.int64()), pa.array(similar, pa.float32())],
-        ["node", "near", "similar"])
+        [pa.array(node, pa.int64()), pa.array(near, pa.int64()), pa.array(similar, pa.float64()),
+         pa.array(np.ones(len(node), bool))], ["node", "near", "similar", "fresh"])
 
 
 def first_graph(nodes: DataFrame, total: int, keep: int, trees: int) -> DataFrame:
@@ -150,20 +156,21 @@ def first_graph(nodes: DataFrame, total: int, keep: int, trees: int) -> DataFram
                               np.take_along_axis(similar, near, 1).ravel()))
         return pa.Table.from_batches(out, _edges([], [], []).schema)
 
+    kind = nodes.schema["unit"].dataType.simpleString()
     return _best(nodes.select("node", "unit")
-                 .mapInArrow(deal, "leaf bigint, node bigint, unit binary")
-                 .groupBy("leaf").applyInArrow(compare, EDGE), keep, "node")
+                 .mapInArrow(deal, f"leaf bigint, node bigint, unit {kind}")
+                 .groupBy("leaf").applyInArrow(compare, EDGE), keep)
 
 
 def descend(graph: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
     """One round: compare the neighbours around every node with one another.
 
     A node takes part with its own neighbours and with its ``keep`` most
-    similar followers, as is usual for this method.
+    similar followers, as is usual for this method.  Pairs without a fresh edge
+    have met in an earlier round.
     """
-    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"),
-                                   "similar"), keep, "node")
-    around = graph.select("node", "near").union(followers.select("node", "near")).distinct()
+    around = _around_each(graph, keep)
+    around = around.join(around.where("fresh").select("node").distinct(), "node", "left_semi")
     least = graph.groupBy("node").agg(F.min("similar").alias("least"))
     known = nodes.select(F.col("node").alias("near"), "unit").join(
         least.withColumnRenamed("node", "near"), "near")
@@ -185,22 +192,25 @@ def descend(graph: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
 
     def _around(table: pa.Table) -> Iterator[pa.RecordBatch]:
         center, ids = table.column("node").to_numpy(), table.column("near").to_numpy()
-        least, rows = table.column("least").to_numpy(), _matrix(table.column("unit"))
+        least, fresh = table.column("least").to_numpy(), table.column("fresh").to_numpy()
         begin = np.flatnonzero(np.append(True, center[1:] != center[:-1]))
         size = np.diff(np.append(begin, len(center)))
         for members in np.unique(size[size > 1]).tolist():
-            for at in range(0, int((size == members).sum()), 2000):
-                pick = begin[size == members][at:at + 2000, None] + np.arange(members)
-                block = rows[pick]
+            for at in range(0, int((size == members).sum()), 500):
+                pick = begin[size == members][at:at + 500, None] + np.arange(members)
+                block = _matrix(table.column("unit").take(pa.array(pick.ravel()))).reshape(
+                    *pick.shape, -1)
                 similar = block @ block.transpose(0, 2, 1)
                 similar[:, np.arange(members), np.arange(members)] = -2
                 # Only what would improve a node's own list is worth passing on.
-                group, a, b = np.nonzero(similar > least[pick][:, :, None])
+                new = fresh[pick][:, :, None] | fresh[pick][:, None]
+                group, a, b = np.nonzero(new & (similar > least[pick][:, :, None]))
                 yield _edges(ids[pick[group, a]], ids[pick[group, b]], similar[group, a, b])
 
     found = (around.join(known, "near").repartition("node").sortWithinPartitions("node")
-             .select("node", "near", "unit", "least").mapInArrow(compare, EDGE))
-    return _best(graph.select("node", "near", "similar").union(found), keep, "node")
+             .select("node", "near", "unit", "least", "fresh").mapInArrow(compare, EDGE))
+    return _best(graph.select("node", "near", "similar", F.lit(False).alias("fresh")).union(found),
+                 keep)
 
 
 def build_graph(nodes: DataFrame, folder: str, keep: int = 24, trees: int = 4,
@@ -216,9 +226,7 @@ def build_graph(nodes: DataFrame, folder: str, keep: int = 24, trees: int = 4,
 
 def adjacency(graph: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
     """Per node: its neighbours and its most similar followers, with their vectors."""
-    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"),
-                                   "similar"), keep, "node")
-    return (graph.select("node", "near").union(followers.select("node", "near")).distinct()
+    return (_around_each(graph, keep).select("node", "near")
             .join(nodes.select(F.col("node").alias("near"), "unit"), "near")
             .groupBy("node").agg(F.collect_list(F.struct("near", "unit")).alias("around")))
 
@@ -235,8 +243,8 @@ def search(queries: DataFrame, around: DataFrame, folder: str,
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 lists = part.column("around")
                 near, unit = lists.flatten().flatten()
                 row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
@@ -248,17 +256,17 @@ def search(queries: DataFrame, around: DataFrame, folder: str,
 
     order = Window.partitionBy("query_id").orderBy(F.desc("similar"), "near")
     pool = queries.select("query_id", F.col("start").alias("near"),
-                          F.lit(1.0).cast("float").alias("similar"), F.lit(False).alias("done"),
+                          F.lit(1.0).alias("similar"), F.lit(False).alias("done"),
                           F.lit(1).alias("place"))
     for hop, circle in enumerate(circles):
         worst = pool.groupBy("query_id").agg(
             F.when(F.count("*") >= width, F.min("similar")).otherwise(F.lit(-2.0))
-            .cast("float").alias("worst"))
+            .alias("worst"))
         now = (F.col("place") <= circle) & ~F.col("done")
         found = (pool.where(now).select("query_id", F.col("near").alias("node"))
                  .join(queries.select("query_id", "unit").join(worst, "query_id"), "query_id")
                  .join(around, "node").select("query_id", "unit", "worst", "around")
-                 .mapInArrow(measure, "query_id bigint, near bigint, similar float"))
+                 .mapInArrow(measure, "query_id bigint, near bigint, similar double"))
         (pool.select("query_id", "near", "similar", (F.col("done") | now).alias("done"))
          .union(found.withColumn("done", F.lit(False)))
          .groupBy("query_id", "near").agg(F.max("similar").alias("similar"),
@@ -287,7 +295,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, keep: int = 24
     distinct_nodes(vectors, count + 1).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
     graph = build_graph(nodes, folder, keep)
-    adjacency(graph, nodes, keep).write.parquet(f"{folder}/around")
+    # Every hop of the search joins these lists, so they stay dealt out by node.
+    around = adjacency(graph, nodes, keep).persist(StorageLevel.DISK_ONLY)
+    around.count()
 
     asked = vectors.where(is_query).distinct()
     same = vectors.groupBy("embedding").agg(F.min("vec_id").alias("start"))
@@ -295,10 +305,12 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, keep: int = 24
                .join(nodes.select(F.col("node").alias("start"), "unit"), "start"))
     queries.write.parquet(f"{folder}/queries")
     queries = spark.read.parquet(f"{folder}/queries")
-    pool = search(queries.select("query_id", "unit", "start"),
-                  spark.read.parquet(f"{folder}/around"), folder, circles)
-    # Rounding can swap close ones, so a few more than asked for are measured exactly.
-    pool = pool.where(F.col("place") <= 4 * count + 1)
+    pool = search(queries.select("query_id", "unit", "start"), around, folder, circles)
+    around.unpersist()
+    # The query's own node and ``count`` others hold the nearest, and so may all that are as close.
+    last = pool.where(F.col("place") <= count + 1).groupBy("query_id").agg(
+        F.min("similar").alias("last"))
+    pool = pool.join(last, "query_id").where(F.col("similar") >= F.col("last") - CLOSE)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
