@@ -213,6 +213,11 @@ def test_nearest_among_almost_equal_vectors(spark):
     assert recall(spark, made, 50) >= 0.9
 
 
+def test_nearest_search_goes_on_while_it_finds_more(spark):
+    made = np.random.default_rng(4).standard_normal((12_000, 16))
+    assert recall(spark, made, 100, keep=8, circles=(60,)) >= 0.97
+
+
 def test_language_model_scores(docs):
     learn = F.col("doc_id") % 3 != 0
     texts = [(k, [*words(lower(t)), "\n"]) for k, t in rows(docs)]

@@ -5,11 +5,13 @@ from random projection trees: hyperplanes learned on a bounded sample split all
 vectors into leaves, and within a leaf the nearest are found directly.  Rounds
 of joins then improve it by the rule that a neighbour of a neighbour is likely
 a neighbour: around every vector, its neighbours in both directions are
-compared with one another, and each keeps the best it has met.
+compared with one another, and each keeps the best it has met.  Rounds go on
+until one changes hardly any neighbour.
 
 A query starts at its own place in the graph and searches greedily: it looks at
 the neighbours of the best vectors found so far, and again at those of the best
-found then, a wider circle each time.
+found then, a wider circle each time, until it has looked around all of the
+best it knows.
 
 Equal vectors are one node of the graph, which remembers the smallest ids that
 share it; so thousands of copies neither crowd each other's neighbour lists nor
@@ -20,6 +22,7 @@ in double precision, so they also tell apart vectors that are almost equal.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from ..session import new_work_dir
 LEAF = 1000
 # Sampled vectors that the trees' hyperplanes are learned from, at most.
 TREE_SAMPLE = 20_000
+# The graph is finished when a round changes at most this share of its edges.
+SETTLED = 0.001
 # Similarities this close may change places when they are computed in another order.
 CLOSE = 1e-12
 
@@ -213,15 +218,17 @@ def descend(graph: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
                  keep)
 
 
-def build_graph(nodes: DataFrame, folder: str, keep: int = 24, trees: int = 4,
-                rounds: int = 1) -> DataFrame:
+def build_graph(nodes: DataFrame, folder: str, keep: int = 24, trees: int = 4) -> DataFrame:
     """Neighbour graph of ``nodes`` (node, unit), every round written to ``folder``."""
-    spark, total = nodes.sparkSession, nodes.count()
+    spark, total, done = nodes.sparkSession, nodes.count(), 0
     first_graph(nodes, total, keep, trees).write.parquet(f"{folder}/graph0")
-    for k in range(rounds):
-        graph = spark.read.parquet(f"{folder}/graph{k}")
-        descend(graph, nodes, keep).write.parquet(f"{folder}/graph{k + 1}")
-    return spark.read.parquet(f"{folder}/graph{rounds}")
+    while True:
+        graph = spark.read.parquet(f"{folder}/graph{done}")
+        changed, edges = graph.agg(F.count_if("fresh"), F.count("*")).first()
+        if changed <= SETTLED * edges:
+            return graph
+        done += 1
+        descend(graph, nodes, keep).write.parquet(f"{folder}/graph{done}")
 
 
 def adjacency(graph: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
@@ -236,7 +243,8 @@ def search(queries: DataFrame, around: DataFrame, folder: str,
     """Greedy search for ``queries`` (query_id, unit, start): the best nodes per query.
 
     In each hop the neighbours of the best nodes so far are looked at, of as
-    many as ``circles`` says.  The queries travel to the nodes' neighbour
+    many as ``circles`` says; the last circle is repeated until nothing in it
+    is new for any query.  The queries travel to the nodes' neighbour
     lists, and only what may still count for a query comes back.
     """
     spark, width = queries.sparkSession, max(circles)
@@ -258,7 +266,7 @@ def search(queries: DataFrame, around: DataFrame, folder: str,
     pool = queries.select("query_id", F.col("start").alias("near"),
                           F.lit(1.0).alias("similar"), F.lit(False).alias("done"),
                           F.lit(1).alias("place"))
-    for hop, circle in enumerate(circles):
+    for hop, circle in enumerate(chain(circles, repeat(width))):
         worst = pool.groupBy("query_id").agg(
             F.when(F.count("*") >= width, F.min("similar")).otherwise(F.lit(-2.0))
             .alias("worst"))
@@ -274,7 +282,8 @@ def search(queries: DataFrame, around: DataFrame, folder: str,
          .withColumn("place", F.row_number().over(order)).where(F.col("place") <= width)
          .write.parquet(f"{folder}/hop{hop}"))
         pool = spark.read.parquet(f"{folder}/hop{hop}")
-    return pool
+        if pool.where("not done").isEmpty():
+            return pool
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 5, keep: int = 24,
