@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .context_mixing import score_texts
 from .labelled import fold_of
+from .language_id import identify_languages
 from .mixing import mix_report
 from .neighbours import nearest
 from .packing import pack_documents
@@ -82,3 +83,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of the documents is never learned from."""
+    named = identify_languages(read_table(spark, data_dir, "documents"), learn=fold_of(3) != 1)
+    return named.select("doc_id", (fold_of(3) == 1).alias("held_out"), "lang_pred", "score",
+                        "ambiguous")
