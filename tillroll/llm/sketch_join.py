@@ -13,10 +13,10 @@ band of sizes; a set takes part in its own band and, as the larger one, in the
 band below.  Of its parts it needs only as many as differences are allowed plus
 one, and takes those with the most shingles, as they are shared least by chance.
 
-Sets that meet in a part are verified on their shingles.  Where many meet, they
-are not all paired: bit sketches, in which every shingle flips one bit, bound
-the differences from below, and only a spanning tree of the nearest sets is
-verified.  If some edge of a tree turns out to be no link, all pairs between
+Sets that meet in a part are compared by bit sketches, in which every shingle
+flips one bit: they bound the differences from below.  Pairs within the bound
+are verified on their shingles.  Where many sets meet, they are not all paired,
+and only a spanning tree of the nearest ones is verified.  If some edge of a tree turns out to be no link, all pairs between
 the remaining components that the bound allows are verified as well.  Equal
 sets are one node from the start.
 """
@@ -65,7 +65,7 @@ def part_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     band = np.searchsorted(least, size, "right") - 1
     row = np.repeat(np.arange(len(size)), size)
     folded = mix(values ^ np.uint64(0x5851F42D4C957F2D))
-    rows, keys = [], []
+    rows, keys, short = [], [], []
     for below in (0, 1):
         level = band - below
         use = (size > 0) & (level >= 0)
@@ -90,12 +90,16 @@ def part_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         keep = (place <= allowed[owner]) & use[owner]
         rows.append(owner[keep])
         keys.append(key[keep])
-        # A set with too few parts in use may agree with others only in empty ones.
-        short = np.flatnonzero(use & (np.bincount(owner, minlength=len(size)) <= allowed))
-        rows.append(short)
-        keys.append(mix(level[short].astype(np.uint64) + np.uint64(1 << 62)))
+        short.append(np.flatnonzero(use & (np.bincount(owner, minlength=len(size)) <= allowed)))
     if not rows:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # Two sets with few parts in use may agree only in empty ones. They share one of their
+    # first shingles in hash order, as so many would otherwise differ.
+    few = np.unique(np.concatenate(short))
+    most = size[few] * (100 - percent) // 100 + 1
+    place = np.arange(int(most.sum())) - np.repeat(np.cumsum(most) - most, most)
+    rows.append(np.repeat(few, most))
+    keys.append(mix(folded[np.repeat(first[few], most) + place] + np.uint64(1 << 62)))
     return np.concatenate(rows), np.concatenate(keys).view(np.int64)
 
 
@@ -240,6 +244,27 @@ class SketchJoin:
         return (self.docs.mapInArrow(hand_on, "set_id bigint, shingles binary")
                 .dropDuplicates(["set_id"]))
 
+    def possible(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The ``pairs`` (a, b) whose bit sketches do not already show too many differences."""
+        percent = self.percent
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                near = []
+                for x, y, most in zip(batch.column("x"), batch.column("y"),
+                                      batch.column("sizes").to_pylist()):
+                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                    width = min(len(x), len(y))
+                    apart = int(np.bitwise_count(_folded(x, width) ^ _folded(y, width)).sum())
+                    near.append(apart * (100 + percent) <= (100 - percent) * most)
+                yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+        side = lambda key, bits, size: sketches.select(
+            F.col("set_id").alias(key), F.col("bits").alias(bits), F.col("size").alias(size))
+        return (pairs.join(side("a", "x", "m"), "a").join(side("b", "y", "n"), "b")
+                .select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes"))
+                .mapInArrow(compare, "a bigint, b bigint"))
+
     def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """``pairs`` (a, b) with ``linked``: whether they reach the similarity."""
         percent = self.percent
@@ -314,9 +339,9 @@ class SketchJoin:
                      pa.array([bit_sketch(v) for v in values], pa.binary())],
                     ["set_id", "size", "bits"])
 
-        sketches = sets.join(crowds.select("set_id").distinct(), "set_id", "left_semi").mapInArrow(
-            sketch, "set_id bigint, size bigint, bits binary")
-        sketches = self.stored(sketches, "sketches")
+        sketches = self.stored(sets.mapInArrow(sketch, "set_id bigint, size bigint, bits binary"),
+                               "sketches")
+        direct = self.stored(self.possible(direct, sketches), "direct")
         nearest = self.stored(self.crowd_pairs(crowds, sketches), "nearest")
         checked = self.stored(self.verify(direct.union(nearest).distinct(), sets), "checked")
         links = checked.where("linked").select("a", "b")
