@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from .textbytes import column_bytes, slices
 
 BUCKET_BITS = 14
 UNKNOWN = "und"
 # Texts are counted in blocks of this many, which bounds the table of counts.
 BLOCK = 64
+# Parts in which the documents of a language are ranked before they are ranked together.
+SHARES = 64
 
 # Byte map: A-Z in lower case; other ASCII characters are no letters and count as spaces.
 SPACE = 32
@@ -134,11 +137,18 @@ def sample(docs: DataFrame, learn: Column, per_language: int) -> tuple[list, lis
     Those with the smallest hash of their id are taken.  Whole texts are turned
     into counts on the executors; only these come to the driver.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
-              .select("doc_id", F.col("lang").alias("spoken")).dropDuplicates(["doc_id"]))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    order = F.xxhash64("doc_id")
+    chosen = (docs.where(learn & F.col("lang").isNotNull())
+              .select("doc_id", "lang", F.pmod(order, F.lit(SHARES)).alias("share")))
+    # First among a share of each language, so that a common language is not ranked in one task.
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language)
+    # Written, so that Spark knows how few they are and does not shuffle the texts to join them.
+    path = new_work_dir(docs.sparkSession, "languages") + "/chosen"
+    chosen.select("doc_id", F.col("lang").alias("spoken")).dropDuplicates(["doc_id"]).write.parquet(path)
+    texts = (docs.select("doc_id", "text").join(docs.sparkSession.read.parquet(path), "doc_id")
+             .dropDuplicates(["doc_id"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
