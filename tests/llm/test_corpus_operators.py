@@ -24,7 +24,7 @@ from tillroll.llm.quality_rules import judge, keep_documents
 from tillroll.llm.sketch_join import near_duplicates
 from tillroll.llm.subwords import score_quality
 from tillroll.llm.token_counts import count_tokens
-from tillroll.llm.toxicity import folded, score_toxicity
+from tillroll.llm.toxicity import Lexicon, evidence, folded, score_toxicity
 from tillroll.llm.transducer import Transducer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -270,3 +270,22 @@ def test_empty_tables_give_empty_results(spark, docs, tokenizer_json, name):
             [], "conv_id long, turn long, role string, text string")),
     }[name]()
     assert made.count() == 0
+
+
+def test_token_counts_of_all_characters(tokenizer_json):
+    library, transducer = Tokenizer.from_str(tokenizer_json), Transducer(tokenizer_json)
+    every = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    random = np.random.default_rng(4)
+    texts = ["".join(every[k:k + 300]) for k in range(0, 0x32000, 300)]
+    texts += ["".join(random.choice(every[:0x12000], 60)) for _ in range(2000)] + ["\U00011dda銌"]
+    want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert transducer.count(pa.array(texts)).tolist() == want
+
+
+def test_exceptions_end_with_a_word_and_accents_are_folded():
+    lexicon = Lexicon({"trash": 2.0, "clown": 2.0, "idiot": 3.0}, ("trash can", "clown fish"))
+    found = lexicon.automaton()
+    weight = lambda text: evidence(folded(text), found)[2]
+    assert [weight(t) for t in ("a trash can", "Clown fish, trash can!", "a trash candidate",
+                                "clown fishing", "an ídiot", "an idiót", "trash can idiot")
+            ] == [0, 0, 2, 2, 3, 3, 3]

@@ -11,9 +11,9 @@ tokens.
 
 States are made when a text first needs them and kept in a hash table that
 numpy reads for all pieces of a slice at once.  A piece longer than ``CHUNK``
-bytes is cut into chunks.  Every chunk keeps a map from entry states to exit
-state and token count; all chunks extend their maps side by side, and a scan
-composes the maps until the entry state of every chunk is known.
+bytes is cut into chunks.  Every chunk has a map from entry states to exit state
+and token count; the maps of all chunks are extended side by side, and a parallel
+prefix scan composes them, doubling the composed stretch with every step.
 """
 
 from __future__ import annotations
@@ -180,21 +180,33 @@ class Transducer:
         place = np.arange(len(piece)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
         begin = start[piece] + place * CHUNK
         stop = np.minimum(begin + CHUNK, end[piece])
-        maps: list[dict[int, tuple[int, int]]] = [{} for _ in piece]
-        entry = np.zeros(len(piece), np.int64)  # a first guess for all but first chunks
-        todo = np.arange(len(piece))
+        is_last = np.append(place[1:] == 0, True)
+        # A node is a chunk with an entry state; its number holds both. At first every chunk
+        # is read from the initial state, then from the exits that this gives.
+        node, leaves, gain = (np.zeros(0, np.int64) for _ in range(3))
+        todo, waves = np.arange(len(piece)) << 32, 0
         while len(todo):
-            exits, gains = self.run(data, begin[todo], stop[todo], entry[todo])
-            for k, at, to, gain in zip(todo.tolist(), entry[todo].tolist(), exits.tolist(),
-                                       gains.tolist()):
-                maps[k][at] = (to, gain)
-            # Compose the maps: the exit of a chunk is the entry of the next in its piece.
-            for k in np.flatnonzero(place).tolist():
-                entry[k] = maps[k - 1].get(entry[k - 1], maps[k - 1][next(iter(maps[k - 1]))])[0]
-            todo = np.array([k for k, at in enumerate(entry.tolist()) if at not in maps[k]],
-                            np.int64)
-        gain = np.array([maps[k][at][1] for k, at in enumerate(entry.tolist())], np.int64)
-        return np.bincount(piece, gain, len(start)).astype(np.int64)
+            chunk = todo >> 32
+            found = self.run(data, begin[chunk], stop[chunk], todo & 0xFFFFFFFF)
+            node = np.concatenate([node, todo])
+            order = np.argsort(node)
+            node = node[order]
+            leaves, gain = (np.concatenate([old, new])[order]
+                            for old, new in zip((leaves, gain), found))
+            chunk, here = node >> 32, np.arange(len(node))
+            after = (chunk + 1 << 32) | leaves
+            jump = np.minimum(np.searchsorted(node, after), len(node) - 1)
+            missing = (node[jump] != after) & ~is_last[chunk]
+            jump = np.where(missing | is_last[chunk], here, jump)
+            # Prefix scan: each step composes the map of a stretch with that of the next one.
+            total = np.where(jump == here, 0, gain)
+            for _ in range(int(chunks.max()).bit_length()):
+                total, jump = total + total[jump], jump[jump]
+            first = np.searchsorted(node, np.flatnonzero(place == 0) << 32)
+            waves += 1
+            ends = here if waves == 1 else jump[first]
+            todo = np.unique(after[ends[missing[ends]]])
+        return total[first] + gain[jump[first]]
 
     def count(self, column: pa.Array) -> np.ndarray:
         """Tokens of each text of a column; null counts as empty."""
