@@ -104,8 +104,8 @@ def part_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
 
 
 def bit_sketch(values: np.ndarray) -> bytes:
-    """Parity bits of a set: each value flips one. Longer for larger sets, by powers of two."""
-    width = 1 << max(9, int(8 * len(values)).bit_length())
+    """Parity bits of a set: each value flips one. Two to four bits a value, by powers of two."""
+    width = 1 << max(9, (2 * len(values)).bit_length())
     bits = np.bincount((mix(values) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(bool)).tobytes()
 
