@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import hot_keys, split_join
@@ -120,3 +121,32 @@ def test_prefix_sum_sizes_ranges_from_rows(spark, monkeypatch):
     w = Window.orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("run", F.sum("v").over(w))
     assert _bag(got.select("id", "k", "v", "run")) == _bag(want)
+
+
+def test_merges_and_deletes_write_only_what_changed(spark, scratch, monkeypatch):
+    from tillroll.sources import versions
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, v string")
+    state = lambda t, v=None: sorted(map(tuple, t.read(v).collect()), key=str)
+    base = rows((1, "a"), (1, "a"), (2, "b"), (3, None), (None, "n"))
+    t = versions.VersionedTable(spark, f"{scratch}/t", base=base)
+    v1 = t.merge(rows((1, "A"), (1, "A"), (4, "d"), (None, "m")), "id")
+    v2 = t.delete("v = 'b' or id = 4")          # NULL conditions keep the row
+    v3 = t.append(rows((4, "e"), (1, "again")))
+    v4 = t.merge(rows((4, "E"), (2, "back")), "id")
+    want = {0: [(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "n")]}
+    want[v1] = [(1, "A"), (1, "A"), (2, "b"), (3, None), (4, "d"), (None, "m"), (None, "n")]
+    want[v2] = [r for r in want[v1] if r[0] != 4 and r[1] != "b"]
+    want[v3] = want[v2] + [(4, "e"), (1, "again")]
+    want[v4] = [r for r in want[v3] if r[0] != 4] + [(4, "E"), (2, "back")]
+    for v, expected in want.items():
+        assert state(t, v) == sorted(expected, key=str)
+    assert spark.read.parquet(t.version_path(v4)).count() == 2
+    with pytest.raises(ValueError):
+        t.merge(rows((1, "x")), "v")
+    # Many entries are folded into one folder before the next write, without changing the table.
+    monkeypatch.setattr(versions, "FOLD_AFTER", 3)
+    v5 = t.delete("id = 1")
+    assert len(t.parts(v5)) == 2
+    reopened = versions.VersionedTable(spark, f"{scratch}/t", base=base)
+    assert state(reopened) == sorted((r for r in want[v4] if r[0] != 1), key=str)
+    assert state(reopened, v4) == sorted(want[v4], key=str)

@@ -82,7 +82,7 @@ def test_later_starts_carry_on_and_failures_are_repeated(spark, tables, scratch,
         raise RuntimeError("stopped before the merge was published")
 
     with monkeypatch.context() as patch:
-        patch.setattr(scheduled_loads, "merge_staged", fail)
+        patch.setattr(scheduled_loads, "staged_replacements", fail)
         with pytest.raises(RuntimeError):
             start()
     [failure] = spark.read.parquet(f"{scratch}/failures").collect()

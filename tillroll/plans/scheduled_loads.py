@@ -19,7 +19,7 @@ from ..functions.columns import ntz_literal, utc_now
 from ..session import new_work_dir
 from ..sources.tables import Warehouse, read_if_written
 from ..sources.versions import VersionedTable
-from .upserts import STAGED_ORDER, merge_staged
+from .upserts import STAGED_ORDER, staged_replacements
 
 TASK_NAME = "daily_sales_load"
 REPORT = ["scheduled_time", "staged_rows", "inserted_rows", "updated_rows", "table_rows",
@@ -140,8 +140,7 @@ def run_due_loads(spark: SparkSession, history: DataFrame, staged: DataFrame, wo
             if pending.isEmpty():
                 table.append(current.limit(0), version, "MERGE")  # idle runs rewrite nothing
             else:
-                merged = merge_staged(current, pending, stash=f"{work_dir}/winners/{version}")
-                table.commit(merged, version, "MERGE")
+                table.merge(staged_replacements(current, pending), "sale_id", version)
         except Exception as error:
             spark.range(1).select(
                 F.lit(TASK_NAME).alias("name"), F.lit("FAILED").alias("state"),

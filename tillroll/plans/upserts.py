@@ -2,8 +2,8 @@
 
 Each job writes its result as a new version of the sales table (see
 ``sources.versions``); the version it started from, the given history,
-stays readable as version 0.  A merge or delete rewrites the table; an
-insert writes only the inserted rows.
+stays readable as version 0.  What is written follows the size of the change,
+not of the history.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import delete_where, latest_by_key, upsert
+from ..operators.merge import latest_by_key, replacements, upsert
 from ..session import new_work_dir
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 from ..sources.versions import VersionedTable
@@ -45,12 +45,19 @@ def merge_staged(target: DataFrame, staged: DataFrame, stash: str | None = None)
     return sale_columns(merged.unionByName(keyless))
 
 
+def staged_replacements(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows that a merge of staged rows puts into ``target`` (see ``merge_staged``)."""
+    winners = latest_by_key(staged, "sale_id", STAGED_ORDER, VALUES).select(*SALE_COLUMNS)
+    keyless = (staged.filter(F.col("sale_id").isNull())
+                     .dropDuplicates(["file_name", "line_no"]).select(*SALE_COLUMNS))
+    return sale_columns(replacements(target, winners, "sale_id").unionByName(keyless))
+
+
 def merge_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged sales into the history; written as a new table version."""
     table = sales_table(spark, data_dir)
-    merged = merge_staged(table.read(0), Warehouse(spark, data_dir).staged,
-                          stash=f"{table.root}/_winners")
-    return table.read(table.commit(merged, operation="MERGE"))
+    rows = staged_replacements(table.read(0), Warehouse(spark, data_dir).staged)
+    return table.read(table.merge(rows, "sale_id"))
 
 
 MERGE_STAGED_SALES_SQL = """
@@ -93,8 +100,7 @@ FROM staged_sales
 def delete_nonpositive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every sale row with zero or negative quantity; NULL quantities stay."""
     table = sales_table(spark, data_dir)
-    kept = delete_where(table.read(0).select(*SALE_COLUMNS), F.col("quantity") <= 0)
-    return table.read(table.commit(kept, operation="DELETE"))
+    return table.read(table.delete("quantity <= 0")).select(*SALE_COLUMNS)
 
 
 DELETE_NONPOSITIVE_QUANTITY_SQL = """
