@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.stage import (CUSTOMERS_CSV, LINE_COLUMNS, SALES_CSV,
                              CsvSpec, deliveries,
-                             first_landings, parse_records)
+                             first_landings, parse_records, read_csv_records,
+                             read_stage_files)
 from ..sources.tables import Warehouse, read_if_written, sale_columns
 from ..sources.versions import VersionedTable
 
@@ -278,13 +279,29 @@ def load_stage_folder(spark: SparkSession, stage_dir: str, spec: CsvSpec = SALES
     once, bad lines quarantined, and the good records returned typed with
     their source file and line.
     """
-    from ..sources.stage import read_stage_files
     load = StageLoad(spark, read_stage_files(spark, stage_dir), spec,
                      work_dir or new_work_dir(spark, "stage-folder"))
     load.quarantine()
     return load.append(_sales_with_source(load.good(), with_time=False), "sales")
 
 
+def load_csv_file(spark: SparkSession, path: str, spec: CsvSpec = SALES_CSV,
+                  work_dir: str | None = None) -> DataFrame:
+    """Load one CSV file of any size; return its good records with their line numbers.
+
+    The file is read by many tasks.  Its first line is skipped; each other line
+    is a record, even if quotes are open at its end.  Good records are appended
+    to the table ``records`` of the work folder, bad lines are kept verbatim with
+    their number in ``quarantine``.
+    """
+    work = f"{work_dir or new_work_dir(spark, 'csv-file')}/{new_load_id()}"
+    read_csv_records(spark, path, spec).write.parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    parsed.where(~F.col("_good")).select(*LINE_COLUMNS).write.parquet(f"{work}/quarantine")
+    parsed.where("_good").select("line_no", *spec.names).write.parquet(f"{work}/records")
+    return spark.read.parquet(f"{work}/records")
+
+
 # ------------------------------------------------- the same results in plain SQL
 
 # One CSV field in the reference SQL's regular expressions, which have no possessive repeats.
@@ -395,3 +412,15 @@ FROM p JOIN (SELECT file_name, max(modified_at) AS modified_at FROM landed_lines
   ON p.file_name = l.file_name AND p.modified_at = l.modified_at
 WHERE good
 """
+
+
+def joined_sales_file_sql() -> str:
+    """Good records of all sales deliveries joined into one file, in plain SQL."""
+    return f"""
+WITH j AS (SELECT 'sales/all.csv' AS file_name, NULL::TIMESTAMP AS modified_at, line,
+                  row_number() OVER (ORDER BY modified_at, file_name, line_no) AS line_no
+           FROM landed_lines WHERE file_name LIKE 'sales/%'),
+{_parse_sql(SALES_CSV).replace("landed_lines", "j")}
+SELECT line_no, sale_id, customer_id, product_id, branch_id, quantity, sale_date, total_amount
+FROM p WHERE good
+"""

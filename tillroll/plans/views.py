@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import full_name
 from ..operators import changelog as cl
+from ..operators.merge import latest_by_key
 from ..session import new_work_dir
 from ..sources.tables import Warehouse
 from ..sources.versions import VersionedTable
@@ -131,3 +132,89 @@ SELECT x.customer_id, x.first_name || ' ' || x.last_name AS customer_name,
 FROM s JOIN shoppers x ON s.customer_id = x.customer_id
 GROUP BY 1, 2
 """
+
+
+def _members(shoppers: DataFrame) -> DataFrame:
+    """Membership and state of every customer, from the row updated last."""
+    rows = shoppers.select("customer_id", "updated_at", "membership", "state")
+    return latest_by_key(rows, "customer_id", ["updated_at", "membership", "state"], []).drop("updated_at")
+
+
+def _member_groups(totals: DataFrame, members: DataFrame, sign: int) -> DataFrame:
+    """What the customers' totals add to (or take from) the groups that the customers are in."""
+    return (totals.where("_rows > 0").join(members, "customer_id").groupBy("membership", "state")
+            .agg((sign * F.count("*")).alias("customers"), (sign * F.sum("_rows")).alias("rows"),
+                 (sign * F.sum("_amounts")).alias("amounts"),
+                 (sign * F.sum("_revenue")).cast("decimal(22,2)").alias("revenue")))
+
+
+def _summed(frames: list[DataFrame], by: list[str], totals: list[str]) -> DataFrame:
+    """Rows added up by ``by``; a NULL counts as nothing."""
+    both = frames[0].select(*by, *totals)
+    for frame in frames[1:]:
+        both = both.unionByName(frame.select(*by, *totals))
+    kept = {f.name: f.dataType for f in frames[0].schema if f.name in totals}
+    return both.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kept[c]).alias(c) for c in totals])
+
+
+def refresh_membership_revenue(stored: DataFrame, totals: DataFrame, changes: DataFrame,
+                               before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups and the customers' totals after changes of both sales and customers.
+
+    ``totals`` and ``changes`` are sums per customer, ``before`` and ``after``
+    the customers' groups.  Only customers with changed sales or another group
+    are touched: all that they had is taken from their old group, and what
+    they have now is added to the new one.
+    """
+    new_totals = _summed([totals, changes], ["customer_id"], ["_rows", "_amounts", "_revenue"])
+    moved = (before.select("customer_id", F.struct("membership", "state").alias("old"))
+             .join(after.select("customer_id", F.struct("membership", "state").alias("new")),
+                   "customer_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))))
+    touched = changes.select("customer_id").union(moved.select("customer_id")).distinct()
+    only = lambda df: df.join(touched, "customer_id", "left_semi")
+    groups = _summed([stored, _member_groups(only(totals), before, -1),
+                      _member_groups(only(new_totals), after, 1)],
+                     ["membership", "state"], ["customers", "rows", "amounts", "revenue"])
+    return groups.where("rows > 0"), new_totals.where("_rows > 0")
+
+
+def materialized_membership_revenue(spark: SparkSession, data_dir: str, stored_at: int = 100,
+                                    refresh_to: int = 360, customers_until: str = "2025-09-09") -> DataFrame:
+    """Revenue per membership and customer state, kept current as sales and customers change.
+
+    The view is stored at one version with the customers known by then, and
+    refreshed with the later sales and customer rows.
+    """
+    w, work = Warehouse(spark, data_dir), new_work_dir(spark, "membership-view")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    before = stored(_members(w.shoppers.where(F.col("updated_at") < F.lit(customers_until).cast("timestamp_ntz"))),
+                    "members_before")
+    totals = stored(_state_totals(w.sale_log, cl.main_upto(stored_at), "customer_id"), "totals_before")
+    view = stored(_member_groups(totals, before, 1), "view_before")
+    changes = stored(_change_totals(w.sale_log, stored_at, refresh_to, "customer_id"), "changes")
+    groups, totals = refresh_membership_revenue(view, totals, changes, before,
+                                                stored(_members(w.shoppers), "members"))
+    stored(totals, "totals")
+    return stored(groups, "view").select(
+        "membership", "state", F.col("customers").cast("bigint"), F.col("rows").cast("bigint").alias("sale_rows"),
+        F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue"))
+
+
+MATERIALIZED_MEMBERSHIP_REVENUE_SQL = """
+WITH c AS (
+  SELECT sale_id, customer_id, product_id, branch_id, quantity, sale_date, total_amount,
+         greatest(sum(CASE WHEN change_action = 'INSERT' THEN 1 ELSE 0 END)
+                - sum(CASE WHEN change_action = 'DELETE' THEN 1 ELSE 0 END), 0) AS n
+  FROM sale_log WHERE clone_name IS NULL AND version <= 360 GROUP BY ALL),
+s AS (SELECT c.* FROM c, range(n::BIGINT)),
+m AS (SELECT customer_id, membership, state FROM shoppers
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC,
+                                 membership DESC NULLS LAST, state DESC NULLS LAST) = 1)
+SELECT membership, state, count(DISTINCT customer_id) AS customers, count(*) AS sale_rows,
+       sum(total_amount) AS revenue
+FROM s JOIN m USING (customer_id) GROUP BY 1, 2
+"""

@@ -46,8 +46,9 @@ def load_files(spark: SparkSession, files_dir: str, work_dir: str,
                layouts: dict[str, CsvSpec] = LAYOUTS) -> dict[str, DataFrame]:
     """Load ``<files_dir>/<table>/*.csv`` of each layout; return the typed tables.
 
-    The files are parsed once.  Tables are written to ``<work_dir>/tables``,
-    rejected records with their file to ``<work_dir>/quarantine``.
+    The files are parsed once.  Tables, with the line of each record, are written
+    to ``<work_dir>/tables``, rejected records with their file and line to
+    ``<work_dir>/quarantine``.
     """
     tables = {}
     for name, spec in layouts.items():
@@ -55,9 +56,9 @@ def load_files(spark: SparkSession, files_dir: str, work_dir: str,
         read_csv_records(spark, f"{files_dir}/{name}", spec).write.mode("overwrite") \
             .parquet(parsed)
         records = spark.read.parquet(parsed)
-        (records.filter(~F.col("_good")).select("file_name", "modified_at", "line")
+        (records.filter(~F.col("_good")).select("file_name", "modified_at", "line_no", "line")
          .write.mode("overwrite").parquet(f"{work_dir}/quarantine/{name}"))
-        (records.filter("_good").select(*spec.names)
+        (records.filter("_good").select("line_no", *spec.names)
          .write.mode("overwrite").parquet(f"{work_dir}/tables/{name}"))
         tables[name] = spark.read.parquet(f"{work_dir}/tables/{name}")
     return tables
@@ -93,3 +94,29 @@ def load_warehouse_files(spark: SparkSession, files_dir: str,
     tables = load_files(spark, files_dir, work_dir or new_work_dir(spark, "first-load"))
     return reduce(DataFrame.unionByName,
                   [profile_table(name, table, LAYOUTS[name]) for name, table in tables.items()])
+
+
+# The star schema's own files: sales carry the key of their day, customers one full name.
+STAR_LAYOUTS = {
+    "customers": layout("customers", "customer_id:n customer_name:100 city:100 state:100 membership:100"),
+    "products": LAYOUTS["products"], "branches": LAYOUTS["branches"], "dates": LAYOUTS["calendar_days"],
+    "sales": layout("sales", "sale_id:n customer_id:n product_id:n branch_id:n date_id:n quantity:n "
+                             "total_amount:a"),
+}
+
+
+def load_star_files(spark: SparkSession, files_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the five files of the star schema; return every sale with its date and customer name.
+
+    A sale keeps its line number.  Its date is that of its ``date_id`` in the
+    loaded calendar; of several names that a customer has been loaded with, the
+    first in order counts.  Sales without a known day or customer stay.
+    """
+    work = work_dir or new_work_dir(spark, "star-files")
+    tables = load_files(spark, files_dir, work, STAR_LAYOUTS)
+    names = tables["customers"].groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
+    days = tables["dates"].groupBy("date_id").agg(F.min("date").alias("sale_date"))
+    (split_join(tables["sales"], names, "customer_id", "left").join(days, "date_id", "left")
+     .select("line_no", *STAR_LAYOUTS["sales"].names, "sale_date", "customer_name")
+     .write.parquet(f"{work}/fact_sales"))
+    return spark.read.parquet(f"{work}/fact_sales")

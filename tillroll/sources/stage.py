@@ -17,16 +17,19 @@ whole-stage code generation on every executor with no Python per row:
 * fields are unquoted, and ``''``, ``null`` and ``NULL`` become NULL;
 * typed fields must match their declared type exactly (no trimming):
   64-bit base-10 integers, real ``yyyy-MM-dd`` dates, money with at most ten
-  integer digits and two decimals, and text within its declared length.
+  integer digits (amounts: eight) and two decimals, and text within its
+  declared length.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 LINE_COLUMNS = ["file_name", "modified_at", "line_no", "line"]
 
 # Possessive repeats (*+) never go back, so lines of any length take constant stack.
@@ -44,11 +47,12 @@ NULL_TOKENS = ["", "null", "NULL"]
 INTEGER = r"^-?[0-9]+\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONEY = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
+AMOUNT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Kinds of declared fields with the type that they load as.
 SQL_TYPES = {"bigint": "bigint", "date": "date", "timestamp": "timestamp_ntz",
-             "money": "decimal(12,2)", "text": "string"}
+             "money": "decimal(12,2)", "amount": "decimal(10,2)", "text": "string"}
 
 
 @dataclass(frozen=True)
@@ -83,28 +87,44 @@ CUSTOMERS_CSV = CsvSpec("customers/", (
     Field("address", "text", 100)))
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path``: file_path, modified_at, line_no (from 1) and line.
+
+    A large file is read by many tasks, one for each block.  The lines are
+    written once with ids that rise within a block; a line's number follows from
+    its id, the first id of its block, and the lines of the file's earlier
+    blocks.  Only those counts, a row per block, are put in order.  A line ends
+    at its newline alone, and bytes that are no UTF-8 stay as they are.
+    """
+    read = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+                    F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    folder = new_work_dir(spark, "lines")
+    read.write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    earlier = (Window.partitionBy("file_path").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    (lines.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+     .select("file_path", "_block",
+             (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+     .write.parquet(f"{folder}/blocks"))
+    return (lines.join(spark.read.parquet(f"{folder}/blocks"), ["file_path", "_block"])
+            .select("file_path", "modified_at", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"))
+
+
 def read_stage_files(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Capture the files below ``stage_dir`` as stage lines.
 
-    Each file is read whole (one task per file) and split into numbered
-    lines; ``file_name`` is the path below ``stage_dir`` and ``modified_at``
-    the file's modification time.  Files must stay under Spark's 2 GB
-    binary-file limit.
+    ``file_name`` is the path below ``stage_dir`` and ``modified_at`` the file's
+    modification time.  See ``numbered_lines``.
     """
     root = stage_dir.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-                  .select("path", "modificationTime", "content"))
-    text = F.decode(F.col("content"), "UTF-8")
-    # A trailing newline ends the last line; it does not start another.
-    body = F.when(text.endswith("\n"), F.expr("substring(decode(content, 'UTF-8'), 1, "
-                                              "length(decode(content, 'UTF-8')) - 1)")).otherwise(text)
-    lines = files.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
-         .alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", "modified_at", (F.col("pos") + 1).cast("bigint")
-                        .alias("line_no"), "line")
+    return numbered_lines(spark, root).select(
+        F.regexp_replace(F.url_decode(F.regexp_replace("file_path", r"\+", "%2B")),
+                         r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "").alias("file_name"),
+        "modified_at", "line_no", "line")
 
 
 def list_stage_folder(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -157,7 +177,6 @@ def first_landings(lines: DataFrame, delivered: DataFrame | None = None) -> Data
     delivery, so the window over each name's landings is small.  Pass the
     ``deliveries`` of ``lines`` when already computed.
     """
-    from pyspark.sql import Window
     d = deliveries(lines) if delivered is None else delivered
     same = Window.partitionBy("file_name", "size_bytes", "line_count", "_h1", "_h2") \
                  .orderBy("modified_at")
@@ -187,7 +206,8 @@ def _parse_lines(recs: DataFrame, spec: CsvSpec) -> DataFrame:
         f.startswith('"'),
         F.regexp_replace(F.regexp_replace(f, r'^"|"\z', ""), '""', '"')).otherwise(f))
     nulled = F.transform(unquoted, lambda f: F.when(f.isin(*NULL_TOKENS), F.lit(None)).otherwise(f))
-    recs = recs.withColumn("_formed", F.col("_text").rlike(WELL_FORMED)) \
+    formed = F.is_valid_utf8("_text") & F.col("_text").rlike(WELL_FORMED)
+    recs = recs.withColumn("_formed", formed) \
                .withColumn("_fields", F.when(F.col("_formed"), nulled))
     n = len(spec.fields)
     shape_ok = (F.col("_formed") & (F.size("_fields") == n)).alias("_shape_ok")
@@ -228,6 +248,9 @@ def _typed(raw: Column, fld: Field) -> tuple[Column, Column]:
     if fld.kind == "money":
         v = raw.try_cast("decimal(12,2)")
         return v, raw.rlike(MONEY) & v.isNotNull()
+    if fld.kind == "amount":
+        v = raw.try_cast("decimal(10,2)")
+        return v, raw.rlike(AMOUNT) & v.isNotNull()
     if fld.kind == "timestamp":
         v = raw.try_cast("timestamp_ntz")
         return v, raw.rlike(TIMESTAMP) & v.isNotNull()
@@ -242,15 +265,9 @@ def read_csv_records(spark: SparkSession, path: str, spec: CsvSpec) -> DataFrame
 
     Files are read as text lines and parsed like those of the stage, so a
     line of any length or field count is judged and never stops the load.
-    The header line, the declared names with commas, is left out.  Output:
-    ``file_name`` (full path), ``modified_at``, ``line``, the typed columns
-    and ``_good``.  Lines are not numbered; use the line table where their
-    position matters.
+    The first line of each file is left out, whatever it says.  Output:
+    ``file_name`` (full path), ``modified_at``, ``line_no`` (header = 1),
+    ``line``, the typed columns and ``_good``.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                      .alias("modified_at"),
-                     F.col("value").alias("line")))
-    header = ",".join(spec.names)
-    return _parse_lines(lines.filter(~F.col("line").isin(header, header + "\r")), spec)
+    lines = numbered_lines(spark, path).withColumnRenamed("file_path", "file_name")
+    return _parse_lines(lines.where("line_no > 1"), spec)
