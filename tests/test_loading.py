@@ -186,6 +186,29 @@ def test_csv_reader_rejects_records_of_another_length(spark, tmp_path):
     assert [r.line for r in rows if not r._good] == bad
 
 
+def test_lines_of_a_file_in_many_blocks_are_numbered(spark, tmp_path):
+    """Made-up file: no real header, lines of all lengths, its first line again, bytes that are no text."""
+    folder = tmp_path / "big"
+    folder.mkdir()
+    good = [f"{k},2,3,4,5,2025-01-31,{'0' * (k % 5)}1" for k in range(2, 4000)]
+    lines = [b"not a header", *[line.encode() for line in good]]
+    lines[100:102] = [b"not a header", b"7,2,3,4,5,2025-01-31,\xff"]
+    lines[2000] = b"x" * 20_000
+    (folder / "a.csv").write_bytes(b"\n".join(lines) + b"\n")
+    (folder / "b.csv").write_bytes(b"h\n1,2,3,4,5,2025-01-31,2")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_csv_records(spark, str(folder), SALES_CSV)
+        assert found.select("file_name").distinct().count() == 2
+        rows = [r for r in found.collect() if r.file_name.endswith("a.csv")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.line_no for r in rows) == list(range(2, len(lines) + 1))
+    assert all(r.line.encode() == lines[r.line_no - 1] for r in rows if r.line_no != 102)
+    assert sorted(r.line_no for r in rows if not r._good) == [101, 102, 2001]
+
+
 def test_conform_types_text_columns(spark):
     from tillroll.sources.stage import conform
     # Made-up text rows: one good, one with an impossible date, one too-long name.

@@ -420,7 +420,7 @@ def joined_sales_file_sql() -> str:
 WITH j AS (SELECT 'sales/all.csv' AS file_name, NULL::TIMESTAMP AS modified_at, line,
                   row_number() OVER (ORDER BY modified_at, file_name, line_no) AS line_no
            FROM landed_lines WHERE file_name LIKE 'sales/%'),
-{_parse_sql(SALES_CSV).replace("landed_lines", "j")}
+{_parse_sql(SALES_CSV).replace("landed_lines", "j").replace("WITH ", "", 1)}
 SELECT line_no, sale_id, customer_id, product_id, branch_id, quantity, sale_date, total_amount
 FROM p WHERE good
 """

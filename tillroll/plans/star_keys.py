@@ -14,23 +14,23 @@ FACT_COLUMNS = ["sale_id", "customer_id", "product_id", "branch_id", "date_id",
                 "total_amount"]
 
 
-def check_sales(w: Warehouse, star: dict[str, DataFrame]) -> DataFrame:
-    """Distinct sales with their date_id and ``reasons``, the names of the keys they violate."""
+def check_sales(sales: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Distinct ``sales`` with their date_id and ``reasons``, the names of the keys they violate."""
     row = F.struct(*SALE_COLUMNS)
-    shared = (w.sales.groupBy("sale_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    shared = (sales.groupBy("sale_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
               .where("first != last").select("sale_id", F.lit(True).alias("shared")))
 
     def known(dim: str, key: str) -> DataFrame:
         return star[dim].select(key, F.lit(True).alias(f"known_{key}"))
 
-    sales = w.sales.select(*SALE_COLUMNS).distinct().join(shared, "sale_id", "left")
-    sales = split_join(sales, known("dim_customer", "customer_id"), "customer_id", "left",
-                       hot=key_shares(w.sales, "customer_id"))
+    hot = key_shares(sales, "customer_id")
+    sales = split_join(sales.select(*SALE_COLUMNS).distinct(), shared, "sale_id", "left", hot={})
+    sales = split_join(sales, known("dim_customer", "customer_id"), "customer_id", "left", hot=hot)
     days = star["dim_date"].select(F.col("date").alias("sale_date"), "date_id")
     sales = (sales.join(known("dim_product", "product_id"), "product_id", "left")
              .join(known("dim_branch", "branch_id"), "branch_id", "left")
              .join(days, "sale_date", "left"))
-    faults = {"pk_sale": F.col("shared").isNotNull(),
+    faults = {"pk_sale": F.col("shared").isNotNull() | F.col("sale_id").isNull(),
               "fk_customer": F.col("known_customer_id").isNull(),
               "fk_product": F.col("known_product_id").isNull(),
               "fk_branch": F.col("known_branch_id").isNull(), "fk_date": F.col("date_id").isNull()}
@@ -38,32 +38,37 @@ def check_sales(w: Warehouse, star: dict[str, DataFrame]) -> DataFrame:
     return sales.select(*SALE_COLUMNS, "date_id", reasons.alias("reasons"))
 
 
-def enforce_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a star model without a single key violation and return its fact table.
+def write_star(sales: DataFrame, shoppers: DataFrame, products: DataFrame, branches: DataFrame,
+               calendar: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write a star model without a single key violation to ``folder``; return its tables.
 
     Equal sales rows count as one sale.  A sale is quarantined, with all
-    reasons, if a different sale has its id or if its customer, product,
-    branch or date is missing.  Dimensions hold every key once.  The key audit
-    of what was written is stored beside it as ``key_audit``.
+    reasons, if it has no id, if a different sale has its id or if its customer,
+    product, branch or date is missing.  Dimensions hold every key once.  The key
+    audit of what was written is stored beside it as ``key_audit``.
     """
-    w = Warehouse(spark, data_dir)
-    folder = new_work_dir(spark, "star-keys")
-
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
 
-    dimensions = {"dim_customer": current_customers(w.shoppers),
-                  "dim_product": w.products.dropDuplicates(["product_id"]),
-                  "dim_branch": w.branches.dropDuplicates(["branch_id"]),
-                  "dim_date": w.calendar.dropDuplicates(["date"])}
+    dimensions = {"dim_customer": current_customers(shoppers),
+                  "dim_product": products.dropDuplicates(["product_id"]),
+                  "dim_branch": branches.dropDuplicates(["branch_id"]),
+                  "dim_date": calendar.dropDuplicates(["date"])}
     star = {name: stored(df, name) for name, df in dimensions.items()}
-    checked = stored(check_sales(w, star), "checked_sales")
+    checked = stored(check_sales(sales, star), "checked_sales")
     stored(checked.where(F.size("reasons") > 0), "quarantine")
     star["fact_sales"] = stored(checked.where(F.size("reasons") == 0).select(*FACT_COLUMNS),
                                 "fact_sales")
     stored(audit_star(star), "key_audit")
-    return star["fact_sales"]
+    return star
+
+
+def enforce_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of a star model whose keys hold (see ``write_star``)."""
+    w = Warehouse(spark, data_dir)
+    return write_star(w.sales, w.shoppers, w.products, w.branches, w.calendar,
+                      new_work_dir(spark, "star-keys"))["fact_sales"]
 
 
 ENFORCE_STAR_KEYS_SQL = """

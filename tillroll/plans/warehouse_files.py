@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import split_join
 from ..session import new_work_dir
 from ..sources.stage import CsvSpec, Field, read_csv_records
 
-KINDS = {"n": "bigint", "d": "date", "t": "timestamp", "m": "money"}
+KINDS = {"n": "bigint", "d": "date", "t": "timestamp", "m": "money", "a": "amount"}
 
 
 def layout(table: str, columns: str) -> CsvSpec:
@@ -26,7 +27,7 @@ def layout(table: str, columns: str) -> CsvSpec:
         for name, kind in pairs))
 
 
-# Kinds: n integer, d date, t timestamp, m money; a number is the length of a text.
+# Kinds: n integer, d date, t timestamp, m money, a amount; a number is the length of a text.
 LAYOUTS = {table: layout(table, columns) for table, columns in {
     "shoppers": "customer_id:n first_name:50 last_name:50 email:100 phone:20 address:100 "
                 "city:100 state:100 membership:100 updated_at:t",
