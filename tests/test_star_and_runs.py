@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.plans import reports, star, warehouse_run
+from tillroll.plans import reports, scheduled_loads, star, warehouse_run
+from tillroll.sources.tables import Warehouse
+from tillroll.sources.versions import VersionedTable
 from oracle import compare, duck
 
 
@@ -14,7 +16,6 @@ def test_star_fact_matches_sql(spark, data_root):
 
 
 def test_star_audit_counts_date_orphans(spark, sf_mid, scratch):
-    from tillroll.sources.tables import Warehouse
     written = star.write_star(Warehouse(spark, sf_mid), scratch)
     audit = {r.check_name: r.violations for r in star.audit_star(written).collect()}
     assert set(audit) == {"pk_customer", "pk_product", "pk_branch", "pk_date", "pk_sale",
@@ -34,18 +35,24 @@ def test_suite_writes_every_report_with_its_rows(spark, sf_small):
         assert out[name] == getattr(reports, name)(spark, sf_small).count()
 
 
-def test_session_runs_every_step_in_order(spark, sf_small):
-    steps = warehouse_run.incremental_warehouse_session(spark, sf_small).orderBy("step_no") \
-        .collect()
+def test_session_runs_every_step_in_order(spark, sf_small, scratch):
+    steps = warehouse_run.incremental_warehouse_session(spark, sf_small, scratch) \
+        .orderBy("step_no").collect()
     assert [s.step for s in steps] == ["history_load", "staging", "merge", "change_read",
                                        "validation", "delete", "recovery", "clone",
-                                       "scheduled_task"]
+                                       "log_recovery", "log_clone", "scheduled_task"]
     by = {s.step: s for s in steps}
     assert by["recovery"].table_rows == by["merge"].table_rows
     assert by["delete"].table_rows == by["merge"].table_rows - by["delete"].detail_rows
     assert by["clone"].detail_rows == by["recovery"].table_rows + 1
     versions = [s.table_version for s in steps]
     assert versions == sorted(versions)
+    # The scheduled task makes a version and run records; a second start finds nothing due.
+    assert versions[-1] == versions[-2] + 1 and by["scheduled_task"].detail_rows > 0
+    w = Warehouse(spark, sf_small)
+    again = scheduled_loads.run_due_loads(spark, w.sales, w.staged, scratch)
+    assert again.count() == by["scheduled_task"].detail_rows
+    assert VersionedTable(spark, f"{scratch}/sales", base=w.sales).current_version() == versions[-1]
 
 
 def test_latest_customers_matches_sql(spark, data_root):

@@ -10,7 +10,11 @@
 7. recovery: the deleted rows restored (new version);
 8. clone: a test clone of the recovered version takes one hand-written sale,
    while the main table stays as it was;
-9. scheduled task: the task run history is summarised and this run recorded.
+9. log recovery: the rows that the change log's latest delete removed, put back
+   into the table that the log describes;
+10. log clone: the test clone's own current table, from the same log;
+11. scheduled task: the daily load carries out every run that is due (new
+   version), and the task run history is summarised.
 
 Every table version and intermediate result is written to the run's work
 folder, and each step reads the previous step's written output, so a lost
@@ -20,35 +24,34 @@ row per step with the table version it produced and the row counts it saw.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import ntz_literal, utc_now
 from ..operators.changelog import compare_states
 from ..operators.keys import duplicate_keys, orphans
-from ..operators.merge import delete_where, literal_rows
+from ..operators.merge import literal_rows
 from ..session import new_work_dir
 from ..sources.stage import LINE_COLUMNS, SALES_CSV
 from ..sources.tables import SALE_COLUMNS, Warehouse, sale_columns
 from ..sources.versions import VersionedTable
-from .history import TEST_SALE
+from .history import TEST_SALE, clone_state, restore_deleted
 from .loading import new_files_load
 from .quality import file_checks
+from .scheduled_loads import run_due_loads
 from .tasks import failure_summary
-from .upserts import merge_staged
+from .upserts import staged_replacements
 
 STEP_SCHEMA = ("step_no bigint, step string, table_version bigint, table_rows bigint, "
                "detail string, detail_rows bigint")
 
 
-def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_warehouse_session(spark: SparkSession, data_dir: str,
+                                  work_dir: str | None = None) -> DataFrame:
     """Run the whole incremental-warehouse day and return one row per step."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     w = Warehouse(spark, data_dir)
-    work = new_work_dir(spark, "warehouse-day")
-    sales = VersionedTable(spark, f"{work}/sales", base=w.sales.select(*SALE_COLUMNS))
+    work = work_dir or new_work_dir(spark, "warehouse-day")
+    history = w.sales.select(*SALE_COLUMNS)
+    sales = VersionedTable(spark, f"{work}/sales", base=history)
     steps = []
 
     def keep(name: str, df: DataFrame) -> DataFrame:
@@ -74,12 +77,14 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
 
     # 3. merge
     before_merge = v
-    v = sales.commit(merge_staged(sales.read(v), staging, stash=f"{work}/winners"),
-                     operation="MERGE")
+    v = sales.merge(staged_replacements(sales.read(v), staging), "sale_id")
     step("merge", v, "staged_rows", staging.count())
 
-    # 4. change read
-    changes = keep("changes", compare_states(sales.read(before_merge), sales.read(v)))
+    # 4. change read: only sales with a staged id, or without an id, can differ
+    ids = staging.select("sale_id").distinct()
+    touched = lambda version: sales.read(version).join(ids, "sale_id", "left_semi").unionByName(
+        sales.read(version).where("sale_id is null"))
+    changes = keep("changes", compare_states(touched(before_merge), touched(v)))
     inserted = changes.filter(F.col("change_action") == "INSERT").count()
     step("change_read", v, "inserted_rows", inserted)
 
@@ -96,10 +101,8 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
          dupes + missing + invalid)
 
     # 6. delete
-    before_delete = v
-    v = sales.commit(delete_where(sales.read(v), F.col("quantity") <= 0), operation="DELETE")
-    deleted = keep("deleted_rows", compare_states(sales.read(before_delete), sales.read(v))
-                   .filter(F.col("change_action") == "DELETE").select(*SALE_COLUMNS))
+    deleted = keep("deleted_rows", sales.read(v).where("quantity <= 0"))
+    v = sales.delete("quantity <= 0")
     step("delete", v, "deleted_rows", deleted.count())
 
     # 7. recovery
@@ -112,14 +115,15 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str) -> DataFra
     clone = sales.read(v).unionByName(spark.read.parquet(clone_rows))
     step("clone", v, "clone_rows", clone.count())
 
-    # 9. scheduled task
-    summary = keep("task_summary", failure_summary(w.task_runs))
-    spark.range(1).select(
-        F.lit("incremental_warehouse_session").alias("name"), F.lit("SUCCEEDED").alias("state"),
-        ntz_literal(started).alias("scheduled_time"),
-        utc_now().alias("completed_time"),
-        F.lit(None).cast("string").alias("error_message"),
-    ).write.mode("append").parquet(f"{work}/runs")
-    step("scheduled_task", v, "tasks_summarised", summary.count())
+    # 9. and 10. what the change log remembers
+    step("log_recovery", v, "rows_after_restore",
+         keep("log_recovered", restore_deleted(spark, data_dir)).count())
+    step("log_clone", v, "clone_rows", keep("log_clone", clone_state(spark, data_dir)).count())
+
+    # 11. scheduled task: continues this table; runs that are done are not repeated
+    runs = run_due_loads(spark, history, w.staged, work)
+    sales = VersionedTable(spark, f"{work}/sales", base=history)
+    keep("task_summary", failure_summary(w.task_runs))
+    step("scheduled_task", sales.current_version(), "runs_done", runs.count())
 
     return spark.createDataFrame(steps, STEP_SCHEMA)
