@@ -217,8 +217,11 @@ class SketchJoin:
         return (self.docs.mapInArrow(deal, pair).repartition("key")
                 .sortWithinPartitions("key", "set_id").mapInArrow(shared, pair))
 
-    def sets_of(self, wanted: DataFrame) -> DataFrame:
-        """Shingles of the sets with the ids ``wanted`` (and of a few others), once each."""
+    def sets_of(self, wanted: DataFrame, sketched: bool = False) -> DataFrame:
+        """The sets with the ids ``wanted`` (and a few others), once each, from the texts.
+
+        Each comes with its size and its shingles or, if ``sketched``, its bit sketch.
+        """
         n, mask = self.words, (1 << FILTER_BITS) - 1
         slot = F.col("set_id").bitwiseAND(mask)
         table = (wanted.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(63).alias("bit"))
@@ -237,12 +240,13 @@ class SketchJoin:
                     at = ids & mask
                     for k in np.flatnonzero(bits[at >> 6] >> (at & 63) & 1).tolist():
                         own = values[first[once[k]]:first[once[k] + 1]]
+                        data = bit_sketch(own) if sketched else own.tobytes()
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(ids[k:k + 1]), pa.array([own.tobytes()], pa.binary())],
-                            ["set_id", "shingles"])
+                            [pa.array(ids[k:k + 1]), pa.array([len(own)]), pa.array([data], pa.binary())],
+                            ["set_id", "size", "bits" if sketched else "shingles"])
 
-        return (self.docs.mapInArrow(hand_on, "set_id bigint, shingles binary")
-                .dropDuplicates(["set_id"]))
+        kind = f"set_id bigint, size bigint, {'bits' if sketched else 'shingles'} binary"
+        return self.docs.mapInArrow(hand_on, kind).dropDuplicates(["set_id"])
 
     def possible(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The ``pairs`` (a, b) whose bit sketches do not already show too many differences."""
@@ -265,9 +269,16 @@ class SketchJoin:
                 .select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes"))
                 .mapInArrow(compare, "a bigint, b bigint"))
 
-    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """``pairs`` (a, b) with ``linked``: whether they reach the similarity."""
-        percent = self.percent
+    def verify(self, pairs: DataFrame, name: str) -> DataFrame:
+        """``pairs`` (a, b) with ``linked``: whether they reach the similarity.
+
+        Only now are the shingles of their sets taken from the texts.
+        """
+        percent, pairs = self.percent, self.stored(pairs, f"{name}-pairs")
+        if pairs.isEmpty():
+            return pairs.withColumn("linked", F.lit(False))
+        ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        sets = self.stored(self.sets_of(ends), f"{name}-sets")
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -283,8 +294,9 @@ class SketchJoin:
 
         side = lambda key, name: sets.select(F.col("set_id").alias(key),
                                              F.col("shingles").alias(name))
-        return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
-                .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint, linked boolean"))
+        return self.stored(
+            pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+            .mapInArrow(compare, "a bigint, b bigint, linked boolean"), name)
 
     def crowd_pairs(self, crowds: DataFrame, sketches: DataFrame,
                     roots: DataFrame | None = None) -> DataFrame:
@@ -329,21 +341,10 @@ class SketchJoin:
         direct = (few.select("key", F.col("set_id").alias("a"))
                   .join(few.select("key", F.col("set_id").alias("b")), "key").where("a < b")
                   .select("a", "b").distinct())
-        sets = self.stored(self.sets_of(met.select("set_id").distinct()), "sets")
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = [np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column("shingles")]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("set_id"), pa.array([len(v) for v in values], pa.int64()),
-                     pa.array([bit_sketch(v) for v in values], pa.binary())],
-                    ["set_id", "size", "bits"])
-
-        sketches = self.stored(sets.mapInArrow(sketch, "set_id bigint, size bigint, bits binary"),
-                               "sketches")
-        direct = self.stored(self.possible(direct, sketches), "direct")
+        sketches = self.stored(self.sets_of(met.select("set_id").distinct(), sketched=True), "sketches")
+        direct = self.possible(direct, sketches)
         nearest = self.stored(self.crowd_pairs(crowds, sketches), "nearest")
-        checked = self.stored(self.verify(direct.union(nearest).distinct(), sets), "checked")
+        checked = self.verify(direct.union(nearest).distinct(), "checked")
         links = checked.where("linked").select("a", "b")
         roots = connected(links, f"{self.folder}/first")
         # Trees with an edge that is no link may hide others between what is still apart.
@@ -353,7 +354,7 @@ class SketchJoin:
                             "left_semi")
         rest = self.crowd_pairs(again, sketches, roots.withColumnsRenamed({"node": "set_id"}))
         rest = rest.join(checked, ["a", "b"], "left_anti")
-        more = self.stored(self.verify(rest, sets), "rest").where("linked").select("a", "b")
+        more = self.verify(rest, "rest").where("linked").select("a", "b")
         roots = connected(links.union(more), f"{self.folder}/second")
 
         found = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
