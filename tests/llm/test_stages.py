@@ -15,3 +15,11 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
         [(None, text["a"]), (None, text["b"]), (1, text["c"]), (1, text["d"]), (3, text["e"]),
          (7, text["f"]), (8, None), (9, ""), (None, "")], key=repr)
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, "x"), (2, "a b c", 8, "y"), (3, None, None, None)],
+                                 "doc_id long, text string, _row long, doc string")
+    kept = keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c", 7, "x"), (3, None, None, None)]

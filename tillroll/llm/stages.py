@@ -33,18 +33,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Groups depend on the texts alone, so different texts that share an id all
     stay, and so does a document without an id, unless its group has one with an
     id.  Texts without words are no duplicates of each other; of those that
-    share an id one stays.
+    share an id one stays.  Other columns come through, whatever their names.
     """
     folder = new_work_dir(spark, "groups")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"))
+     .write.parquet(f"{folder}/rows"))
     rows = spark.read.parquet(f"{folder}/rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "doc.text"))
     wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc.doc_id"), "_row")
      .groupBy(wordless.alias("wordless"), F.when(wordless.isNull(), F.col("component_id")).alias("group"))
      .agg(F.min(order).alias("first")).select("first._row").write.parquet(f"{folder}/kept"))
-    return rows.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").drop("_row")
+    return rows.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
