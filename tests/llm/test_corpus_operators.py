@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tillroll.llm import sketch_join
 from tillroll.llm.chat_format import (Turn, conversation_digests, format_turn, parse_conversation)
 from tillroll.llm.components import connected
-from tillroll.llm.context_mixing import score_texts
+from tillroll.llm.context_mixing import learn_mixer, score_texts
 from tillroll.llm.mixing import mix_documents, mix_report, route, share_out
 from tillroll.llm.neighbours import nearest
 from tillroll.llm.packing import pack_documents, pack_lengths
@@ -231,6 +231,15 @@ def test_language_model_scores(docs):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_mixing_weights_are_fitted_to_every_word(spark):
+    # Made up: common words of one kind and, as rare ones, words of another.
+    made = [(k, f"w{k:05d}".encode() if k % 2 else f"{k * k}-x".encode(), 1 + k % 9) for k in range(400)]
+    vocabulary = spark.createDataFrame(made, "hash long, word binary, n long")
+    weights = learn_mixer(vocabulary.repartition(5)).weights
+    assert weights == pytest.approx(learn_mixer(vocabulary.coalesce(1)).weights, abs=1e-3)
+    assert np.abs(weights - learn_mixer(vocabulary.where("hash < 200")).weights).max() > 0.01
+
+
 def test_classifiers_tell_held_out_documents_apart(spark):
     # Made up: bad texts carry symbols, toxic ones a listed word, sometimes in disguise.
     random = np.random.default_rng(2)
