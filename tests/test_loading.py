@@ -247,3 +247,14 @@ def test_a_table_not_yet_written_reads_as_none(spark, scratch):
     assert read_if_written(spark, path) is None
     spark.range(3).write.parquet(path)
     assert read_if_written(spark, path).count() == 3
+
+
+def test_parts_of_a_file_are_numbered_on(spark, scratch):
+    # Made up: one file in three parts; only the first has the header.
+    os.makedirs(f"{scratch}/sales")
+    for part, ids in enumerate([[1, 2], [], [3, 4, 5]]):
+        lines = ([HEADER] if part == 0 else []) + [f"{k},1,1,1,1,2024-01-0{k},9.50" for k in ids]
+        with open(f"{scratch}/sales/part-{part}.csv", "w") as out:
+            out.writelines(line + "\n" for line in lines)
+    loaded = loading.load_csv_file(spark, f"{scratch}/sales", work_dir=f"{scratch}/load")
+    assert sorted((r.line_no, r.sale_id) for r in loaded.collect()) == [(k + 1, k) for k in range(1, 6)]

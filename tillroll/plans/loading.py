@@ -289,13 +289,14 @@ def load_csv_file(spark: SparkSession, path: str, spec: CsvSpec = SALES_CSV,
                   work_dir: str | None = None) -> DataFrame:
     """Load one CSV file of any size; return its good records with their line numbers.
 
-    The file is read by many tasks.  Its first line is skipped; each other line
+    The file may be a folder of parts, which make it up in the order of their
+    names, and is read by many tasks.  Its first line is skipped; each other line
     is a record, even if quotes are open at its end.  Good records are appended
     to the table ``records`` of the work folder, bad lines are kept verbatim with
     their number in ``quarantine``.
     """
     work = f"{work_dir or new_work_dir(spark, 'csv-file')}/{new_load_id()}"
-    read_csv_records(spark, path, spec).write.parquet(f"{work}/parsed")
+    read_csv_records(spark, path, spec, joined=True).write.parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
     parsed.where(~F.col("_good")).select(*LINE_COLUMNS).write.parquet(f"{work}/quarantine")
     parsed.where("_good").select("line_no", *spec.names).write.parquet(f"{work}/records")

@@ -44,18 +44,19 @@ LAYOUTS = {table: layout(table, columns) for table, columns in {
 
 
 def load_files(spark: SparkSession, files_dir: str, work_dir: str,
-               layouts: dict[str, CsvSpec] = LAYOUTS) -> dict[str, DataFrame]:
+               layouts: dict[str, CsvSpec] = LAYOUTS, joined: bool = False) -> dict[str, DataFrame]:
     """Load ``<files_dir>/<table>/*.csv`` of each layout; return the typed tables.
 
     The files are parsed once.  Tables, with the line of each record, are written
     to ``<work_dir>/tables``, rejected records with their file and line to
-    ``<work_dir>/quarantine``.
+    ``<work_dir>/quarantine``.  With ``joined`` a table's files are parts of one.
     """
     tables = {}
     for name, spec in layouts.items():
         parsed = f"{work_dir}/parsed/{name}"
-        read_csv_records(spark, f"{files_dir}/{name}", spec).write.mode("overwrite") \
-            .parquet(parsed)
+        (read_csv_records(spark, f"{files_dir}/{name}", spec, joined)
+         .withColumn("line", F.when(~F.col("_good"), F.col("line")))
+         .write.mode("overwrite").parquet(parsed))
         records = spark.read.parquet(parsed)
         (records.filter(~F.col("_good")).select("file_name", "modified_at", "line_no", "line")
          .write.mode("overwrite").parquet(f"{work_dir}/quarantine/{name}"))
@@ -109,12 +110,12 @@ STAR_LAYOUTS = {
 def load_star_files(spark: SparkSession, files_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the five files of the star schema; return every sale with its date and customer name.
 
-    A sale keeps its line number.  Its date is that of its ``date_id`` in the
+    Each file is a folder of parts, which make it up in the order of their names.  A sale keeps its line number.  Its date is that of its ``date_id`` in the
     loaded calendar; of several names that a customer has been loaded with, the
     first in order counts.  Sales without a known day or customer stay.
     """
     work = work_dir or new_work_dir(spark, "star-files")
-    tables = load_files(spark, files_dir, work, STAR_LAYOUTS)
+    tables = load_files(spark, files_dir, work, STAR_LAYOUTS, joined=True)
     names = tables["customers"].groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
     days = tables["dates"].groupBy("date_id").agg(F.min("date").alias("sale_date"))
     (split_join(tables["sales"], names, "customer_id", "left").join(days, "date_id", "left")
