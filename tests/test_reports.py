@@ -102,3 +102,17 @@ def test_a_week_over_new_year_is_one_row(spark, scratch):
     got = [(r.year, r.week_no, r.transactions)
            for r in reports.weekly_sales_trend(spark, scratch).collect()]
     assert got == [(2024, 1, 1), (2024, 52, 1), (2025, 1, 2), (2025, 2, 1)]
+
+
+def test_dashboard_counts_invoices_without_carrying_texts(spark, tmp_path):
+    # Made up: branch 5 is listed under two places, one of which has a second branch.
+    place = lambda k, name: (k, name, "c", None, "r", "m")
+    spark.createDataFrame([place(5, "a"), place(5, "b"), place(6, "b")], "branch_id long, branch_name string, "
+                          "city string, state string, region string, manager_name string"
+                          ).write.parquet(f"{tmp_path}/branches.parquet")
+    spark.createDataFrame([(1, 5, 2, None), (1, 6, 3, None), (2, 6, 4, None)], "sale_id long, branch_id long, "
+                          "quantity long, total_amount decimal(12,2)").write.parquet(f"{tmp_path}/sale_records.parquet")
+    got = reports.branch_dashboard(spark, str(tmp_path))
+    assert sorted((r.branch_name, r.total_invoices, r.items_sold) for r in got.collect()) == [("a", 1, 2), ("b", 2, 9)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate" in x and "sale_id" in x and "manager_name" in x]

@@ -15,7 +15,7 @@ state the same results in plain SQL over tables of the same names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, full_name, month_start
@@ -567,17 +567,25 @@ def branch_dashboard(spark: SparkSession, data_dir: str,
     """Invoices, items sold and revenue per region, state, city, branch and manager.
 
     Invoices are distinct sale ids, which per-key totals cannot carry, so the
-    fact joins the (fixed-size) branch table directly and the distinct count
-    runs as a two-step partial aggregation.
+    fact joins the branch table directly and the distinct count runs as a
+    two-step partial aggregation.  Meanwhile two numbers stand for the five texts
+    of a place, which keeps the rows of that aggregation small.
     """
     w = _wh(spark, data_dir, w)
     by = ["region", "state", "city", "branch_name", "manager_name"]
     sales = w.sales.select("sale_id", "branch_id", "quantity", "total_amount")
-    joined = sales.join(branch_dim(w.branches).select("branch_id", *by), "branch_id")
-    return joined.groupBy(*by).agg(
+    # Of the places that share a branch_id each is the n-th, so a place's first (branch_id, n) is its own.
+    nth = F.dense_rank().over(Window.partitionBy("branch_id").orderBy(*by))
+    first = F.min(F.struct("branch_id", "_n")).over(Window.partitionBy(*by))
+    places = (branch_dim(w.branches).where("branch_id is not null").select("branch_id", *by, nth.alias("_n"))
+              .withColumn("_first", first)
+              .select("branch_id", *by, F.col("_first.branch_id").alias("_place"), F.col("_first._n").alias("_nth")))
+    totals = (sales.join(places.select("branch_id", "_place", "_nth"), "branch_id").groupBy("_place", "_nth").agg(
         F.count_distinct("sale_id").cast("bigint").alias("total_invoices"),
         F.sum("quantity").alias("items_sold"),
-        F.sum("total_amount").alias("revenue"))
+        F.sum("total_amount").alias("revenue")))
+    return (totals.join(places.select("_place", "_nth", *by).distinct(), ["_place", "_nth"])
+            .select(*by, "total_invoices", "items_sold", "revenue"))
 
 
 BRANCH_DASHBOARD_SQL = """
