@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.plans import reports, scheduled_loads, star, warehouse_run
+from tillroll.plans import reports, scheduled_loads, star, warehouse_files, warehouse_run
+from tillroll.sources.stage import Field
 from tillroll.sources.tables import Warehouse
 from tillroll.sources.versions import VersionedTable
 from oracle import compare, duck
@@ -59,3 +60,10 @@ def test_latest_customers_matches_sql(spark, data_root):
     for which in ["sf0.01", "odd"]:
         d = os.path.join(data_root, which)
         compare(star.latest_customers(spark, d), duck(d), star.LATEST_CUSTOMERS_SQL)
+
+
+def test_columns_are_profiled_without_repeating_rows(spark):
+    table = spark.createDataFrame([("b", 1), ("a", 1), (None, 1), ("b", 1)], "name string, n long")
+    got = warehouse_files.profile_column("t", table, Field("name", "text"))
+    assert tuple(got.first()) == ("t", "name", 4, 1, 2, "a", "b")
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()

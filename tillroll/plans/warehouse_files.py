@@ -2,7 +2,7 @@
 
 ``load_files`` reads the files of each table under its declared layout,
 writes the good records as the typed table and the others to a quarantine.
-``profile_tables`` then checks every loaded column.
+``profile_column`` then checks every loaded column.
 """
 
 from __future__ import annotations
@@ -72,22 +72,20 @@ def _as_text(value: Column, kind: str) -> Column:
     return value.cast("string")
 
 
-def profile_table(name: str, table: DataFrame, spec: CsvSpec) -> DataFrame:
-    """Per column: rows, missing and distinct values, smallest and greatest value as text."""
-    measures = [F.count(F.lit(1)).alias("_rows")]
-    for f in spec.fields:
-        c = F.col(f.name)
-        measures += [F.count(c).alias(f"{f.name}_n"), F.count_distinct(c).alias(f"{f.name}_d"),
-                     _as_text(F.min(c), f.kind).alias(f"{f.name}_min"),
-                     _as_text(F.max(c), f.kind).alias(f"{f.name}_max")]
-    per_column = [F.struct(
-        F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-        F.col("_rows").alias("rows_loaded"),
-        (F.col("_rows") - F.col(f"{f.name}_n")).alias("null_values"),
-        F.col(f"{f.name}_d").alias("distinct_values"),
-        F.col(f"{f.name}_min").alias("smallest"), F.col(f"{f.name}_max").alias("greatest"))
-        for f in spec.fields]
-    return table.agg(*measures).select(F.inline(F.array(*per_column)))
+def profile_column(table_name: str, table: DataFrame, field: Field) -> DataFrame:
+    """Rows, missing and distinct values, smallest and greatest value as text, in one row.
+
+    Only this column is read and shuffled, each distinct value once per task.
+    """
+    value = F.col(field.name)
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return table.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+        total(F.col("_n")).alias("rows_loaded"),
+        total(F.when(value.isNull(), F.col("_n"))).alias("null_values"),
+        F.count(value).alias("distinct_values"),
+        _as_text(F.min(value), field.kind).alias("smallest"),
+        _as_text(F.max(value), field.kind).alias("greatest"))
 
 
 def load_warehouse_files(spark: SparkSession, files_dir: str,
@@ -95,7 +93,8 @@ def load_warehouse_files(spark: SparkSession, files_dir: str,
     """Load all tables of the warehouse from CSV files and profile every loaded column."""
     tables = load_files(spark, files_dir, work_dir or new_work_dir(spark, "first-load"))
     return reduce(DataFrame.unionByName,
-                  [profile_table(name, table, LAYOUTS[name]) for name, table in tables.items()])
+                  [profile_column(name, table, field) for name, table in tables.items()
+                   for field in LAYOUTS[name].fields])
 
 
 # The star schema's own files: sales carry the key of their day, customers one full name.
