@@ -150,3 +150,16 @@ def test_merges_and_deletes_write_only_what_changed(spark, scratch, monkeypatch)
     reopened = versions.VersionedTable(spark, f"{scratch}/t", base=base)
     assert state(reopened) == sorted((r for r in want[v4] if r[0] != 1), key=str)
     assert state(reopened, v4) == sorted(want[v4], key=str)
+
+
+def test_a_merged_version_can_be_folded(spark, scratch):
+    from tillroll.sources.versions import VersionedTable
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, v string")
+    base = rows((1, "a"), (1, "a"), (2, "b"), (None, "n"))
+    table = VersionedTable(spark, f"{scratch}/t", base=base)
+    version = table.merge(rows((1, "A"), (3, "c")), "id")
+    want = sorted(map(tuple, table.read().collect()), key=str)
+    table.fold()
+    for each in (table, VersionedTable(spark, f"{scratch}/t", base=base)):
+        assert each.current_version() == version and len(each.parts(version)) == 1
+        assert sorted(map(tuple, each.read().collect()), key=str) == want

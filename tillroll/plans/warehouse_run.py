@@ -78,6 +78,7 @@ def incremental_warehouse_session(spark: SparkSession, data_dir: str,
     # 3. merge
     before_merge = v
     v = sales.merge(staged_replacements(sales.read(v), staging), "sale_id")
+    sales.fold()  # all later steps read this version
     step("merge", v, "staged_rows", staging.count())
 
     # 4. change read: only sales with a staged id, or without an id, can differ
