@@ -44,6 +44,7 @@ def nightly_warehouse_refresh(spark: SparkSession, data_dir: str,
                                 keep_totals=False)
         night = sales.table.current_version()
         sales.apply(LandedArrivals(spark, f"{work}/sales")(w.landed, night), night)
+        sales.table.fold()  # the star's checks read it several times
         customers = merge_customer_files(spark, data_dir, f"{work}/customers")
         star = write_star(sales.current(), customers, w.products, w.branches, w.calendar,
                           f"{work}/star/{night}")
