@@ -23,6 +23,7 @@ from tillroll.llm.packing import pack_documents, pack_lengths
 from tillroll.llm.quality_rules import judge, keep_documents
 from tillroll.llm.sketch_join import near_duplicates
 from tillroll.llm.subwords import score_quality
+from tillroll.llm.textbytes import Words, shingle_sets
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.toxicity import Lexicon, evidence, folded, score_toxicity
 from tillroll.llm.transducer import Transducer
@@ -171,6 +172,29 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block):
     assert len(got) == both.count()
 
 
+def test_sets_that_share_a_key_come_as_pairs_or_crowds(spark):
+    # Made up: groups of 1 to 30 texts with one word changed, so crowds go on over many batches.
+    made = [(100 * n + k, " ".join([*[f"g{n}w{i}" for i in range(40)], f"end{k}"]))
+            for n in (1, 2, 3, 12, 13, 14, 30) for k in range(n)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    values, first = shingle_sets(Words(pa.array([t for _, t in made])), 4)
+    ids, members = sketch_join.set_ids(values, first), {}
+    for row, key in zip(*(x.tolist() for x in sketch_join.part_keys(values, first, 85))):
+        members.setdefault(key, set()).add(int(ids[row]))
+    want = Counter()
+    for key, own in members.items():
+        want.update([(key, a, None) for a in own] if len(own) > sketch_join.FEW
+                    else [(None, *p) for p in itertools.combinations(sorted(own), 2)])
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows_a_batch in (1, 7, 10_000):
+            spark.conf.set(size, rows_a_batch)
+            assert Counter(map(tuple, sketch_join.SketchJoin(docs, 4, 85).meetings().collect())) == want
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_components_of_a_chain(spark, scratch):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 91)], "a long, b long")
     got = {(r["node"], r["root"]) for r in connected(links, scratch).collect()}

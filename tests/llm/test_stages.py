@@ -1,5 +1,7 @@
 """Pipeline stages on documents with missing and shared ids."""
 
+from pyspark.sql import functions as F
+
 from tillroll.llm.stages import keep_one_of_each
 
 
@@ -23,3 +25,21 @@ def test_other_columns_stay_whatever_their_names(spark):
     kept = keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c", 7, "x"), (3, None, None, None)]
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    # Made up: short texts, every tenth a copy of the one before.
+    made = F.concat_ws(" ", *[F.concat(F.lit(w), F.col("id") - (F.col("id") % 10 == 9).cast("int"))
+                              for w in "abcdef"])
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), made.alias("text"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")
+    try:
+        kept = keep_one_of_each(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        found = {r["doc_id"] for r in kept.select("doc_id").collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning" not in plan
+    assert found == {k for k in range(20_000) if k % 10 != 9}

@@ -42,10 +42,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "doc.text"))
     wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    # One bit a row says which stay. That is so little that Spark can send it to the texts,
+    # where a list of rows would soon have all texts shuffled.
+    run, bit = F.shiftright("first._row", 6), F.col("first._row").bitwiseAND(63).cast("int")
     (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc.doc_id"), "_row")
      .groupBy(wordless.alias("wordless"), F.when(wordless.isNull(), F.col("component_id")).alias("group"))
-     .agg(F.min(order).alias("first")).select("first._row").write.parquet(f"{folder}/kept"))
-    return rows.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").select("doc.*")
+     .agg(F.min(order).alias("first")).select(run.alias("_run"), bit.alias("bit"))
+     .groupBy("_run").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_kept"))
+     .write.parquet(f"{folder}/kept"))
+    return (rows.withColumn("_run", F.shiftright("_row", 6))
+            .join(spark.read.parquet(f"{folder}/kept"), "_run")
+            .where(F.getbit("_kept", F.col("_row").bitwiseAND(63).cast("int")) == 1).select("doc.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
