@@ -4,6 +4,8 @@ import hashlib
 import itertools
 import math
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -172,6 +174,18 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block):
     assert len(got) == both.count()
 
 
+def test_character_classes_take_little_memory():
+    code = """if True:
+        import resource
+        from tillroll.llm.pretokens import character_classes
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        before = peak()
+        character_classes()
+        print(peak() - before)"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, check=True, text=True)
+    assert int(done.stdout) < 150_000  # kB
+
+
 def test_sets_that_share_a_key_come_as_pairs_or_crowds(spark):
     # Made up: groups of 1 to 30 texts with one word changed, so crowds go on over many batches.
     made = [(100 * n + k, " ".join([*[f"g{n}w{i}" for i in range(40)], f"end{k}"]))
